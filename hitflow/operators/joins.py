@@ -1,0 +1,19 @@
+"""Joins against small lookup tables whose size is checked before broadcasting."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it.
+
+    A catalog can in principle grow without bound, so its size is proven
+    first. Beyond ``max_rows`` the table is joined by a shuffle join, where
+    adaptive execution still handles skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
