@@ -130,3 +130,23 @@ def hits_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str = None) -
         T.StructField("topic", T.StringType())])
     return spark.read.schema(schema).parquet(f"{out}/reported").select(
         "request_id", "topic", "key", "payload", "time_text")
+
+
+# Reference SQL (DuckDB) stating the job's result; tests compare the job with it.
+
+RETRIED_REQUESTS_SQL = """
+WITH r AS (SELECT request_id, received_at, topic, content_type, body,
+                  lag(received_at) OVER w AS prev_at
+           FROM hit_requests WHERE body IS NOT NULL
+           WINDOW w AS (PARTITION BY topic, content_type, body ORDER BY received_at, request_id)),
+     s AS (SELECT *, CASE WHEN prev_at IS NULL
+                            OR epoch_us(received_at) - epoch_us(prev_at) > 60000000
+                          THEN 1 ELSE 0 END AS is_start FROM r),
+     c AS (SELECT *, sum(is_start) OVER (PARTITION BY topic, content_type, body
+                                        ORDER BY received_at, request_id) AS chain FROM s),
+     f AS (SELECT *, first_value(request_id) OVER (PARTITION BY topic, content_type, body, chain
+                                                   ORDER BY received_at, request_id) AS original_id
+           FROM c)
+SELECT request_id, original_id, (epoch_us(received_at) - epoch_us(prev_at)) // 1000 AS gap_ms
+FROM f WHERE is_start = 0
+"""
