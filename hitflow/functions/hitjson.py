@@ -70,16 +70,23 @@ def decode_hit(text: Column) -> Column:
     return hit_from_parse(parse_hit(text))
 
 
-def with_hit(df: DataFrame, text: str, name: str = "_hit") -> DataFrame:
-    """Add column ``name`` holding the decoded hit of column ``text``, parsed once per row.
-
-    The parse is produced by a generator, which the optimizer does not
-    inline into later filters and projections; otherwise pushing a filter on
-    a decoded field below its projection would repeat the JSON parse for
-    every reference.
+def materialize(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add the named columns, each evaluated once per row.
+
+    The values come out of a generator, which the optimizer neither inlines
+    into later projections nor pushes filters through. Deriving a decoded
+    hit, its event time and its quarantine reason step by step this way keeps
+    every later expression a reference to an attribute; otherwise pushing a
+    filter on the reason below its projections copies the whole derivation,
+    JSON parse included, into every place that mentions it.
     """
-    parsed = df.select("*", F.inline(F.array(F.struct(parse_hit(F.col(text)).alias("_parsed")))))
-    return parsed.withColumn(name, hit_from_parse(F.col("_parsed"))).drop("_parsed")
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def with_hit(df: DataFrame, text: str, name: str = "_hit") -> DataFrame:
+    """Add column ``name`` holding the decoded hit of column ``text``, parsed once per row."""
+    parsed = materialize(df, _parsed=parse_hit(F.col(text)))
+    return materialize(parsed, **{name: hit_from_parse(F.col("_parsed"))}).drop("_parsed")
 
 
 def encode_hit(*fields: str) -> Column:

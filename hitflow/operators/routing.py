@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hitflow.functions.eventtime import event_ms
 from hitflow.functions.headers import FULL, PART, type_tag
-from hitflow.functions.hitjson import encode_part, with_hit
+from hitflow.functions.hitjson import encode_part, materialize, with_hit
 from hitflow.functions.names import (APP_TOPIC_PATTERN, MAIN_TOPIC, app_topic, is_legal_topic,
                                      whole_match)
 from hitflow.functions.partitioner import key_partition
@@ -50,8 +50,8 @@ def classify(records: DataFrame) -> DataFrame:
     """
     df = with_hit(records.withColumn("type_id", type_tag(F.col("headers"))), "value")
     df = (df.withColumn("app", F.col("_hit.app")).withColumn("uri", F.col("_hit.uri"))
-          .withColumn("ip", F.col("_hit.ip")).withColumn("timestamp", F.col("_hit.timestamp"))
-          .withColumn("event_ms", event_ms(F.col("timestamp"))))
+          .withColumn("ip", F.col("_hit.ip")).withColumn("timestamp", F.col("_hit.timestamp")))
+    df = materialize(df, event_ms=event_ms(F.col("timestamp")))
     tag = F.col("type_id")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))

@@ -123,7 +123,8 @@ def hits_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str = None) -
     decoded = record_ops.with_decoded(arrived.unionByName(direct)).where("decoded")
     report = record_ops.report_lines(decoded, "request_id").select(
         "request_id", "topic", "key", "payload", "time_text")
-    report.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/reported")
+    topic_store.rebalanced(report).write.mode("overwrite").partitionBy("topic").parquet(
+        f"{out}/reported")
     schema = T.StructType([
         T.StructField("request_id", T.LongType()), T.StructField("key", T.StringType()),
         T.StructField("payload", T.StringType()), T.StructField("time_text", T.StringType()),

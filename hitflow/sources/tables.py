@@ -83,12 +83,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least the default parallelism.
+
+    Decoding JSON is the costly step of most jobs and runs in the scan's
+    tasks. A table stored as a few large row groups would otherwise be
+    decoded by a few cores; such scans are dealt out round-robin first. A
+    scan of many files already has enough splits and is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_records")
+    return spread(read_table(spark, tables_dir, "topic_records"))
 
 
 def hit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "hit_requests")
+    return spread(read_table(spark, tables_dir, "hit_requests"))
 
 
 def known_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
