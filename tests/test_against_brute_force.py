@@ -135,3 +135,24 @@ def test_publish_http_hits(spark, tables_dir):
         else:
             expected[(r["request_id"], status, None, None, None, None, None)] += 1
     assert_same(spark_rows(publishing.publish_http_hits(spark, tables_dir)), expected)
+
+
+def test_discover_topics(spark, tables_dir):
+    known = {r["topic"] for r in _rows(tables_dir, "known_topics")}
+    needed = Counter(brute.PREFIX + app for _, app, *_ in brute.hits(
+        _rows(tables_dir, "topic_records")))
+    expected = Counter({(t, 1, 1, "CreateTime", n): 1 for t, n in needed.items() if t not in known})
+    assert_same(spark_rows(routing.discover_topics(spark, tables_dir)), expected)
+
+
+def test_daily_hit_counts(spark, tables_dir):
+    import datetime as dt
+    groups = defaultdict(lambda: [0, set()])
+    for _, app, uri, _, _, ms, _ in brute.hits(_rows(tables_dir, "topic_records")):
+        day = dt.date(1970, 1, 1) + dt.timedelta(days=(ms + 10_800_000) // 86_400_000)
+        for key in (("app_day", app, day), ("app", app, None), ("total", None, None)):
+            groups[key][0] += 1
+            if uri is not None:
+                groups[key][1].add(uri)
+    expected = Counter({(*k, n, len(u)): 1 for k, (n, u) in groups.items()})
+    assert_same(spark_rows(traffic.daily_hit_counts(spark, tables_dir)), expected)
