@@ -156,3 +156,17 @@ def test_daily_hit_counts(spark, tables_dir):
                 groups[key][1].add(uri)
     expected = Counter({(*k, n, len(u)): 1 for k, (n, u) in groups.items()})
     assert_same(spark_rows(traffic.daily_hit_counts(spark, tables_dir)), expected)
+
+
+def test_reroute_time_range_replaces_only_the_range(spark, tables_dir):
+    start, end = routing.BACKFILL_START_MS, routing.BACKFILL_END_MS
+    parts = {r["topic"]: r["partitions"] for r in _rows(tables_dir, "known_topics")}
+    in_range = [r for r in _rows(tables_dir, "topic_records") if start <= r["record_ms"] < end]
+    expected = Counter(brute.route(in_range, parts))
+    assert_same(spark_rows(routing.reroute_time_range(spark, tables_dir)), expected)
+
+
+def test_upsert_hit_counts_equals_hit_counts(spark, tables_dir):
+    from hitflow.plans import counts
+    assert_same(spark_rows(counts.upsert_hit_counts(spark, tables_dir)),
+                spark_rows(traffic.hit_counts(spark, tables_dir)))
