@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Pieces kept encoded in each Python worker; the memory is cleared when it is full.
-_REMEMBERED = 200_000
+#: Each Python worker remembers the latest pieces it encoded, this many to twice as many.
+_REMEMBERED = 300_000
 _LONGEST_REMEMBERED = 64
 
 #: Rows and bytes sent back to Spark at once.
@@ -58,51 +58,60 @@ class Vocabulary:
             self.strings[i] = token.encode()
         self.sizes = np.array([len(s) for s in self.strings])
         self._single = [ids[c] for c in sorted(letters, key=letters.get)]
-        self._merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(model["model"]["merges"]):
-            a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self._merges[ids[a], ids[b]] = rank, ids[a + b]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["model"]["merges"]]
+        self._merged = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        # Queue entries are one integer: the merge rank, then the place in the piece.
+        self._entries = {(a, b): rank << 32 for rank, (a, b, _) in enumerate(self._merged)}
         self._cut = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) \
             if self.added else None
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _merge(self, piece: bytes) -> bytes:
         """Token ids of one piece, packed."""
-        merges = self._merges
+        entry = self._entries.get
         symbol = [self._single[b] for b in piece]
         n = len(symbol)
-        left, right = list(range(-1, n - 1)), list(range(1, n + 1))
-        queue = [(*found, i, symbol[i], symbol[i + 1]) for i in range(n - 1)
-                 if (found := merges.get((symbol[i], symbol[i + 1])))]
-        queue = [(rank, i, made, a, b) for rank, made, i, a, b in queue]
+        queue = [found + i for i, pair in enumerate(zip(symbol, symbol[1:])) if (found := entry(pair)) is not None]
+        if not queue:
+            return _packed(symbol)
         heapify(queue)
+        left, right = list(range(-1, n - 1)), list(range(1, n + 1))
+        symbol.append(-1)
         while queue:
-            _, i, made, a, b = heappop(queue)
+            first = heappop(queue)
+            i = first & 0xFFFFFFFF
+            a, b, made = self._merged[first >> 32]
             j = right[i]
-            if symbol[i] != a or j >= n or symbol[j] != b:
+            if symbol[i] != a or symbol[j] != b:
                 continue  # one of the two has been merged since
             symbol[i], symbol[j] = made, -1
             after = right[i] = right[j]
             if after < n:
                 left[after] = i
-                if found := merges.get((made, symbol[after])):
-                    heappush(queue, (found[0], i, found[1], made, symbol[after]))
+                if (found := entry((made, symbol[after]))) is not None:
+                    heappush(queue, found + i)
             before = left[i]
-            if before >= 0 and (found := merges.get((symbol[before], made))):
-                heappush(queue, (found[0], before, found[1], symbol[before], made))
+            if before >= 0 and (found := entry((symbol[before], made))) is not None:
+                heappush(queue, found + before)
         return _packed([s for s in symbol if s >= 0])
 
-    def _encode_plain(self, text: str) -> Iterator[bytes]:
-        known = self._known
-        for piece in _PIECES.findall(text):
-            ids = known.get(piece)
+    def _encode_plain(self, text: str) -> list[bytes]:
+        pieces = _PIECES.findall(text)
+        out = list(map(self._known.get, pieces))
+        for i, ids in enumerate(out):
             if ids is None:
-                ids = self._merge(piece.encode())
-                if len(piece) <= _LONGEST_REMEMBERED:
-                    if len(known) >= _REMEMBERED:
-                        known.clear()
-                    known[piece] = ids
-            yield ids
+                out[i] = self._recall(pieces[i])
+        return out
+
+    def _recall(self, piece: str) -> bytes:
+        """Encode a piece that wasn't met lately, or take it from the older half of the memory."""
+        ids = self._known.get(piece) or self._older.get(piece) or self._merge(piece.encode())
+        if len(piece) <= _LONGEST_REMEMBERED:
+            if len(self._known) >= _REMEMBERED:
+                self._known, self._older = {}, self._known
+            self._known[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a text; added tokens in it are matched first, from the left."""
