@@ -27,10 +27,21 @@ _PARSE_SCHEMA = ", ".join(f"{f} VARIANT" for f in HIT_FIELDS) + f", {_CORRUPT} S
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 
 
+# Everything up to the next number outside of strings, and the number.
+_TO_NUMBER = (r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)'
+              r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[\s,}\]])')
+
+
+def quote_numbers(text: Column) -> Column:
+    """Put JSON numbers in quotes, which keeps them as written; what isn't a valid number stays."""
+    return F.when(text.rlike(r":\s*-?[0-9]"), F.regexp_replace(text, _TO_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def strip_bom(text: Column) -> Column:
     """Text without a leading byte-order mark."""
     return F.regexp_replace(text, "^\\x{FEFF}", "")
@@ -43,7 +54,7 @@ def _is_nested(v: Column) -> Column:
 
 def parse_hit(text: Column) -> Column:
     """Raw parse of JSON text: the four hit fields as VARIANT plus the corrupt-record text."""
-    return F.from_json(strip_bom(text), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(quote_numbers(strip_bom(text)), _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
 def hit_from_parse(j: Column) -> Column:

@@ -43,11 +43,11 @@ def top_uris_per_app(hits: DataFrame, k: int = 10) -> DataFrame:
 
 def top_ips_per_app(hits: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` busiest client IPs of each app with their share of the app's hits."""
-    per_ip = (hits.where(F.col("ip").isNotNull()).groupBy("app", "ip")
-              .agg(F.count(F.lit(1)).alias("hits")))
     order = Window.partitionBy("app").orderBy(F.desc("hits"), _utf8_order("ip").asc())
+    counts = hits.groupBy("app", "ip").agg(F.count(F.lit(1)).alias("hits"))
+    per_ip = counts.where(F.col("ip").isNotNull())
     top = per_ip.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    totals = hits.groupBy("app").agg(F.count(F.lit(1)).alias("_total"))
+    totals = counts.groupBy("app").agg(F.sum("hits").alias("_total"))
     return (top.join(totals, "app")
             .select("app", F.col("rank").cast("int").alias("rank"), "ip", "hits",
                     (F.col("hits") / F.col("_total")).alias("share")))
@@ -89,17 +89,17 @@ def event_lateness(hits: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_uris(hits: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """URIs that draw at least ``min_share`` of all hits.
+    """URIs that draw at least ``min_share`` of all hits, with estimated counts.
 
-    Counts are exact: a partial (map-side) count per URI is shuffled by URI,
-    so memory per task stays bounded, and the total is a scalar subquery
-    rather than a join or a single-partition window.
+    One aggregation keeps a frequent-items sketch of fixed size next to the
+    total. At most ``1 / min_share`` URIs can reach the share.
     """
-    total = hits.select(F.count(F.lit(1))).scalar()
-    counts = hits.where(F.col("uri").isNotNull()).groupBy("uri").agg(
-        F.count(F.lit(1)).alias("est_hits"))
-    return (counts.where(F.col("est_hits") >= F.lit(min_share) * total)
-            .select("uri", "est_hits", (F.col("est_hits") / total).alias("share")))
+    most = int(1 / min_share)
+    sketch = F.expr(f"approx_top_k(uri, {most}, {100 * most}) FILTER (WHERE uri IS NOT NULL)")
+    found = hits.agg(F.count("*").alias("_total"), sketch.alias("_top")).select("_total", F.inline("_top"))
+    return (found.where(F.col("count") >= F.lit(min_share) * F.col("_total"))
+            .select(F.col("item").alias("uri"), F.col("count").alias("est_hits"),
+                    (F.col("count") / F.col("_total")).alias("share")))
 
 
 def daily_hit_counts(hits: DataFrame) -> DataFrame:

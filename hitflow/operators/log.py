@@ -111,15 +111,15 @@ def rebalance_topic_partitions(records: DataFrame, catalog: DataFrame) -> DataFr
     partition and stored offset.
     """
     recs = unique_records(records.where(whole_match(F.col("topic"), APP_TOPIC_PATTERN)),
-                          "key", "record_ms")
+                          "key", "value", "headers", "record_ms")
     df = recs.join(catalog_partitions(catalog), F.col("topic") == F.col("_dest"), "left")
     n = F.coalesce(F.col("_n"), F.lit(1))
     new_partition = F.coalesce(key_partition(F.col("key"), n),
                                F.pmod(F.col("partition"), n).cast("int"))
     df = df.select("topic", F.col("partition").alias("src_partition"),
                    F.col("offset").alias("src_offset"), "key", new_partition.alias("partition"),
-                   "record_ms")
+                   "value", "headers", "record_ms")
     numbered = number_rows(df, ["topic", "partition"], ["record_ms", "src_partition", "src_offset"],
                            floor_ms(F.col("record_ms"), RENUMBER_BUCKET_MS), "new_offset")
     return numbered.select("topic", "src_partition", "src_offset", "key", "partition",
-                           "new_offset")
+                           "new_offset", "value", "headers", "record_ms")

@@ -27,7 +27,6 @@ from hitflow.functions.hitjson import encode_part, materialize, with_hit
 from hitflow.functions.names import (APP_TOPIC_PATTERN, MAIN_TOPIC, app_topic, is_legal_topic,
                                      whole_match)
 from hitflow.functions.partitioner import key_partition
-from hitflow.operators.joins import broadcast_if_small
 from hitflow.operators.records import unique_records, with_decoded
 
 REASONS = ("null_value", "unknown_type", "bad_json", "wrong_type", "bad_timestamp",
@@ -125,7 +124,7 @@ def rekey_by_uri(records: DataFrame) -> DataFrame:
 
 def catalog_partitions(catalog: DataFrame) -> DataFrame:
     """Partition count of every catalogued topic, ready for a checked broadcast join."""
-    return broadcast_if_small(catalog.select(F.col("topic").alias("_dest"),
+    return (catalog.select(F.col("topic").alias("_dest"),
                                              F.col("partitions").alias("_n")))
 
 

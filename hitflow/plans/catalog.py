@@ -13,25 +13,23 @@ from hitflow.sources.tables import KNOWN_TOPICS
 
 
 def _catalog_table(spark: SparkSession, tables_dir: str, out: str) -> str:
-    """Copy the catalog into a versioned table the job may merge into."""
+    """Copy the catalog into a versioned table the job may merge into, unless there is one already."""
     path = f"{out}/catalog"
-    versioned.commit(tables.known_topics(spark, tables_dir), path, "initial")
+    if versioned.latest_version(spark, path)[0] is None:
+        versioned.commit(tables.known_topics(spark, tables_dir), path)
     return path
 
 
 def register_app_topics(spark: SparkSession, tables_dir: str, out_dir: str = None) -> DataFrame:
-    """Merge the app topic of every app seen in requests into the catalog, twice.
+    """Merge the app topic of every app seen in requests into the stored catalog; return the catalog.
 
-    The second merge of the same requests changes nothing, which the
-    returned catalog (the latest version) reflects.
+    Existing topics stay as they are, so merging requests again changes nothing.
     """
     out = out_dir or run_dir(spark, "register")
     path = _catalog_table(spark, tables_dir, out)
     requests = with_status(tables.hit_requests(spark, tables_dir))
-    for _ in range(2):
-        current = versioned.current(spark, path, KNOWN_TOPICS)
-        merged = ops.register_app_topics(requests, current)
-        versioned.commit(merged, path, "register-app-topics")
+    current = versioned.current(spark, path, KNOWN_TOPICS)
+    versioned.commit(ops.register_app_topics(requests, current), path)
     return versioned.current(spark, path, KNOWN_TOPICS)
 
 
@@ -42,7 +40,7 @@ def apply_topic_requests(spark: SparkSession, tables_dir: str, out_dir: str = No
     requests = tables.topic_requests(spark, tables_dir)
     ops.rejected_topic_requests(requests).write.mode("overwrite").parquet(f"{out}/rejected")
     current = versioned.current(spark, path, KNOWN_TOPICS)
-    versioned.commit(ops.apply_topic_requests(requests, current), path, "topic-requests")
+    versioned.commit(ops.apply_topic_requests(requests, current), path)
     return versioned.current(spark, path, KNOWN_TOPICS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from hitflow.functions.headers import FULL, tag_headers
 from hitflow.functions.hitjson import encode_full
 from hitflow.functions.names import APP_TOPIC_PATTERN, MAIN_TOPIC, whole_match
+from hitflow.operators import catalog as catalog_ops
 from hitflow.operators import publish as ops
 from hitflow.operators import records as record_ops
 from hitflow.operators import routing
@@ -94,6 +95,7 @@ def hits_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str = None) -
     """Publish raw requests, route the shared topic, report the app topics.
 
     Published, routed, quarantined and reported data go to separate stores.
+    Every accepted request ensures its app's topic in the stored catalog.
     Every request that reaches an app topic - routed from the shared topic,
     or published straight to an app topic - gets its report line.
     """
@@ -111,7 +113,9 @@ def hits_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str = None) -
     topic_store.append(routed_rows(staged), f"{out}/routed")
     rejected_rows(staged).write.mode("overwrite").parquet(f"{out}/quarantine")
     routed = topic_store.read(spark, f"{out}/routed", ROUTED_STORE)
-    (routed.groupBy("topic").count().join(catalog.select("topic"), "topic", "left_anti")
+    requests = ops.with_status(tables.hit_requests(spark, tables_dir))
+    catalog_ops.register_app_topics(requests, catalog).write.mode("overwrite").parquet(f"{out}/catalog")
+    (spark.read.parquet(f"{out}/catalog").join(catalog.select("topic"), "topic", "left_anti")
      .write.mode("overwrite").parquet(f"{out}/new_topics"))
 
     arrived = routed.select(F.col("src_offset").alias("request_id"), "topic", "partition",
