@@ -24,7 +24,7 @@ UNKNOWN = "und"
 
 #: Texts with fewer characters say too little to be rejected for their entropy.
 _FEWEST_TO_REJECT = 40
-_AT_ONCE = 1 << 20
+_AT_ONCE = 1 << 19
 _SPACE = 0x20
 
 

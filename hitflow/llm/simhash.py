@@ -31,7 +31,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 _SEED = 42
 _SEGMENTS = ((0, 21), (21, 21), (42, 22))
-_HASHES_AT_ONCE = 1 << 17
+_HASHES_AT_ONCE = 1 << 15
 
 #: The Golay code's generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _GENERATOR = 0b110001110101

@@ -17,7 +17,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 #: Bytes hashed in one go; arrays of eight times this size are the working memory.
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -114,7 +114,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     return Words(_LOWER[data] if lower else data, start, end, np.searchsorted(start, offsets))
 
 
-def text_slices(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into row ranges of about ``most`` bytes: first row, end row, bytes, offsets.
 
     A null counts as an empty text. A longer text makes a range of its own.
