@@ -16,7 +16,7 @@ import os
 import sys
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Each Python worker remembers the latest pieces it encoded, this many to twice as many.
-_REMEMBERED = 200_000
+_REMEMBERED = 120_000
 _LONGEST_REMEMBERED = 64
 
 #: Rows and bytes sent back to Spark at once.
@@ -58,18 +58,29 @@ class Vocabulary:
             self.strings[i] = token.encode()
         self.sizes = np.array([len(s) for s in self.strings])
         self._single = [ids[c] for c in sorted(letters, key=letters.get)]
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["model"]["merges"]]
-        self._merged = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
-        # Queue entries are one integer: the merge rank, then the place in the piece.
-        self._entries = {(a, b): rank << 32 for rank, (a, b, _) in enumerate(self._merged)}
+        self._spec = spec
         self._cut = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) \
             if self.added else None
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    @cached_property
+    def _merges(self) -> tuple[list[tuple[int, int, int]], dict[tuple[int, int], int]]:
+        """Each merge's two tokens and result, by rank, and the queue entry of each pair at place 0.
+
+        A queue entry is one integer: the merge rank, then the place in the
+        piece. Workers that only decode never load this.
+        """
+        model = json.loads(self._spec)["model"]
+        ids = model["vocab"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        merged = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        return merged, {(a, b): rank << 32 for rank, (a, b, _) in enumerate(merged)}
+
     def _merge(self, piece: bytes) -> bytes:
         """Token ids of one piece, packed."""
-        entry = self._entries.get
+        merged, entries = self._merges
+        entry = entries.get
         symbol = [self._single[b] for b in piece]
         n = len(symbol)
         queue = [found + i for i, pair in enumerate(zip(symbol, symbol[1:])) if (found := entry(pair)) is not None]
@@ -81,7 +92,7 @@ class Vocabulary:
         while queue:
             first = heappop(queue)
             i = first & 0xFFFFFFFF
-            a, b, made = self._merged[first >> 32]
+            a, b, made = merged[first >> 32]
             j = right[i]
             if symbol[i] != a or symbol[j] != b:
                 continue  # one of the two has been merged since
