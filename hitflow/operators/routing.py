@@ -123,9 +123,8 @@ def rekey_by_uri(records: DataFrame) -> DataFrame:
 
 
 def catalog_partitions(catalog: DataFrame) -> DataFrame:
-    """Partition count of every catalogued topic, ready for a checked broadcast join."""
-    return (catalog.select(F.col("topic").alias("_dest"),
-                                             F.col("partitions").alias("_n")))
+    """Partition count of every catalogued topic."""
+    return catalog.select(F.col("topic").alias("_dest"), F.col("partitions").alias("_n"))
 
 
 def route(classified: DataFrame, catalog: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
