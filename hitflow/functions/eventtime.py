@@ -66,10 +66,6 @@ def time_class(text: Column) -> Column:
     )
 
 
-def _floor_div(ms: Column, unit: int) -> Column:
-    return (ms - F.pmod(ms, F.lit(unit))).cast("bigint") / unit
-
-
 def local_day(ms: Column) -> Column:
     """Calendar date at UTC+03:00 of an epoch-millisecond instant."""
     shifted = ms + OFFSET_MS

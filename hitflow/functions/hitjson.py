@@ -38,8 +38,11 @@ _TO_NUMBER = (r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)'
 
 
 def quote_numbers(text: Column) -> Column:
-    """Put JSON numbers in quotes, which keeps them as written; what isn't a valid number stays."""
-    return F.when(text.rlike(r":\s*-?[0-9]"), F.regexp_replace(text, _TO_NUMBER, '$1"$2"')).otherwise(text)
+    """Put JSON numbers in quotes, which keeps them as written; what isn't a valid number stays.
+
+    Only a number right after a field's name matters, which few texts have.
+    """
+    return F.when(text.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(text, _TO_NUMBER, '$1"$2"')).otherwise(text)
 
 
 def strip_bom(text: Column) -> Column:
@@ -100,11 +103,6 @@ def with_hit(df: DataFrame, text: str, name: str = "_hit") -> DataFrame:
     return materialize(parsed, **{name: hit_from_parse(F.col("_parsed"))}).drop("_parsed")
 
 
-def encode_hit(*fields: str) -> Column:
-    """Compact JSON of the named columns in order, writing nulls as ``null``."""
-    return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
-
-
 def encode_full(app="app", uri="uri", ip="ip", timestamp="timestamp") -> Column:
     """Wire value of a full hit: ``{"app","uri","ip","timestamp"}``."""
     return F.to_json(

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from hitflow.functions.eventtime import OFFSET_MS, floor_ms, local_day
 from hitflow.functions.names import app_topic
-from hitflow.operators.sequence import gap_sessions
 
 HOUR_MS = 3_600_000
 QUARTER_MS = 900_000
+WEEK_MS = 7 * 24 * HOUR_MS
 # Event-time range per bucket when sessionizing a client's hits (one hour).
 SESSION_BUCKET_MS = HOUR_MS
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -42,11 +42,15 @@ def top_uris_per_app(hits: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_ips_per_app(hits: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` busiest client IPs of each app with their share of the app's hits."""
-    order = Window.partitionBy("app").orderBy(F.desc("hits"), _utf8_order("ip").asc())
+    """The ``k`` busiest client IPs of each app with their share of the app's hits.
+
+    Hits without an IP count in the app's total only. They rank last and are
+    left out after ranking: both uses of the counts then share one aggregation.
+    """
+    no_ip = F.col("ip").isNull()
+    order = Window.partitionBy("app").orderBy(no_ip, F.desc("hits"), _utf8_order("ip"))
     counts = hits.groupBy("app", "ip").agg(F.count(F.lit(1)).alias("hits"))
-    per_ip = counts.where(F.col("ip").isNotNull())
-    top = per_ip.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    top = counts.withColumn("rank", F.row_number().over(order)).where((F.col("rank") <= k) & ~no_ip)
     totals = counts.groupBy("app").agg(F.sum("hits").alias("_total"))
     return (top.join(totals, "app")
             .select("app", F.col("rank").cast("int").alias("rank"), "ip", "hits",
@@ -134,14 +138,61 @@ def sliding_hit_counts(hits: DataFrame, size_ms: int = HOUR_MS, slide_ms: int =
 
 
 def ip_sessions(hits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions of each client IP that end after more than ``gap_ms`` without a hit."""
-    df = hits.where(F.col("ip").isNotNull()).select("ip", "app", "event_ms", "src_offset")
-    df = gap_sessions(df, ["ip"], "event_ms", "src_offset", gap_ms, SESSION_BUCKET_MS)
-    return (df.groupBy("ip", F.col("_session.o").alias("_start_ms"))
-            .agg(F.max("event_ms").alias("_end_ms"), F.count(F.lit(1)).alias("hits"),
-                 F.countDistinct("app").alias("apps"))
-            .select("ip", F.timestamp_millis("_start_ms").alias("session_start"),
-                    F.timestamp_millis("_end_ms").alias("session_end"), "hits", "apps"))
+    """Sessions of each client IP that end after more than ``gap_ms`` without a hit.
+
+    Sessions are first cut inside each hour, which spreads a busy client over
+    many tasks, and reduced to one row per app. Only these rows are then put
+    in order per client, to join what goes on across hours.
+    """
+    hour = ["ip", "_hour"]
+    in_hour = Window.partitionBy(*hour).orderBy("event_ms")
+    previous = F.lag("event_ms").over(in_hour)
+    df = (hits.where(F.col("ip").isNotNull())
+          .select("ip", "app", "event_ms", floor_ms(F.col("event_ms"), SESSION_BUCKET_MS).alias("_hour"))
+          .withColumn("_new", F.when(previous.isNull() | (F.col("event_ms") - previous > gap_ms), F.col("event_ms")))
+          .withColumn("_from", F.max("_new").over(in_hour)))
+    parts = df.groupBy(*hour, "_from", "app").agg(F.max("event_ms").alias("_to"), F.count("*").alias("_hits"))
+
+    in_order = Window.partitionBy("ip").orderBy("_from", "app")
+    before = F.max("_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    joined = (parts.withColumn("_new", F.when(before.isNull() | (F.col("_from") - before > gap_ms), F.col("_from")))
+              .withColumn("_start", F.max("_new").over(in_order)))
+    return (joined.groupBy("ip", "_start")
+            .agg(F.max("_to").alias("_end"), F.sum("_hits").alias("hits"), F.countDistinct("app").alias("apps"))
+            .select("ip", F.timestamp_millis("_start").alias("session_start"),
+                    F.timestamp_millis("_end").alias("session_end"), "hits", "apps"))
+
+
+def hits_per_hour(hits: DataFrame) -> DataFrame:
+    """Hits of each app in each UTC hour of arrival (``hour_ms``) that brought any."""
+    return (hits.groupBy("app", floor_ms(F.col("record_ms"), HOUR_MS).alias("hour_ms"))
+            .agg(F.count(F.lit(1)).alias("hits")))
+
+
+def hourly_traffic_baseline(per_hour: DataFrame, weeks: int = 4) -> DataFrame:
+    """Each app's hits in every hour next to the mean of the same hour in earlier weeks.
+
+    Takes the output of :func:`hits_per_hour`. An app has a row for every hour
+    from its first hit to the last hour of the table. Weeks before its first
+    hour don't count; ``expected`` is null if none is left. Each hour's hits
+    are sent on to the later hours that compare with them, so that one
+    aggregation does all the work.
+    """
+    last = per_hour.agg(F.max("hour_ms")).scalar()
+    firsts = per_hour.groupBy("app").agg(F.min("hour_ms").alias("first"))
+    every_hour = firsts.select("app", F.explode(F.sequence("first", last, F.lit(HOUR_MS).cast("bigint"))).alias("hour_ms"), "first",
+                               F.lit(0).alias("hits"), F.lit(0).alias("past"))
+    later = F.explode(F.sequence(F.lit(0), F.lit(weeks)).cast("array<bigint>")).alias("weeks")
+    counted = per_hour.select("app", "hour_ms", "hits", later).select(
+        "app", (F.col("hour_ms") + F.col("weeks") * WEEK_MS).alias("hour_ms"), F.lit(None).alias("first"),
+        F.when(F.col("weeks") == 0, F.col("hits")).otherwise(0).alias("hits"),
+        F.when(F.col("weeks") > 0, F.col("hits")).otherwise(0).alias("past"))
+    total = every_hour.unionByName(counted).groupBy("app", "hour_ms").agg(
+        F.max("first").alias("first"), F.sum("hits").alias("hits"), F.sum("past").alias("past"))
+    compared = F.least(F.lit(weeks), F.floor((F.col("hour_ms") - F.col("first")) / WEEK_MS))
+    return total.where(F.col("first").isNotNull()).select(
+        "app", F.timestamp_millis("hour_ms").alias("hour_start"), "hits",
+        F.when(compared > 0, F.col("past") / compared).alias("expected"))
 
 
 def app_first_seen(hits: DataFrame) -> DataFrame:

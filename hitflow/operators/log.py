@@ -9,6 +9,7 @@ from hitflow.functions.partitioner import key_partition
 from hitflow.operators.records import unique_records
 from hitflow.operators.routing import catalog_partitions
 from hitflow.operators.sequence import number_rows, with_previous
+from hitflow.sources.tables import RECORD_KEY
 
 # Offsets per bucket when walking a partition's offsets in order.
 OFFSET_BUCKET = 1 << 16
@@ -18,14 +19,15 @@ RENUMBER_BUCKET_MS = 60_000
 
 def topic_partition_stats(records: DataFrame) -> DataFrame:
     """Record count, offset range, payload volume, nulls and time range per partition."""
-    recs = unique_records(records, "key", "value", "record_ms")
-    return recs.groupBy("topic", "partition").agg(
+    measured = records.select(*RECORD_KEY, "record_ms", F.octet_length("value").alias("_bytes"),
+                              F.col("key").isNull().alias("_no_key"))
+    return measured.distinct().groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-        F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.count_if(F.col("_bytes").isNull()).alias("null_values"),
+        F.count_if("_no_key").alias("null_keys"),
         F.min("record_ms").alias("min_ms"),
         F.max("record_ms").alias("max_ms"))
 
@@ -60,11 +62,10 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 
 def append_throughput(records: DataFrame) -> DataFrame:
     """Records and bytes appended per topic and UTC minute, flagging each topic's peak minute."""
-    recs = unique_records(records, "value", "record_ms")
-    per_minute = (recs.groupBy("topic", floor_ms(F.col("record_ms"), 60_000).alias("_minute_ms"))
+    measured = records.select(*RECORD_KEY, "record_ms", F.octet_length("value").alias("_bytes"))
+    per_minute = (measured.distinct().groupBy("topic", floor_ms(F.col("record_ms"), 60_000).alias("_minute_ms"))
                   .agg(F.count(F.lit(1)).alias("records"),
-                       F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint")
-                       .alias("value_bytes")))
+                       F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("value_bytes")))
     ranked = Window.partitionBy("topic").orderBy(F.desc("records"), F.asc("_minute_ms"))
     return per_minute.select(
         "topic", F.timestamp_millis("_minute_ms").alias("minute"), "records", "value_bytes",

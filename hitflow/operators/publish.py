@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitflow.functions.headers import FULL, PART, tag_headers
-from hitflow.functions.hitjson import encode_full, encode_part, strip_bom, with_hit
+from hitflow.functions.hitjson import encode_full, encode_part, materialize, strip_bom, with_hit
 from hitflow.functions.names import app_topic, is_legal_topic
 from hitflow.functions.eventtime import utc_day
 from hitflow.operators.sequence import gap_sessions
@@ -27,8 +27,6 @@ RETRY_WINDOW_MICROS = 60_000_000
 # Arrival-time range per bucket when chaining alike requests (one hour).
 RETRY_BUCKET_MICROS = 3_600_000_000
 
-STATUSES = ("ok", "missing_topic", "bad_content_type", "bad_body", "bad_app", "bad_topic")
-
 
 def _json_media_type(content_type) -> "F.Column":
     media = F.lower(F.trim(F.substring_index(content_type, ";", 1)))
@@ -109,10 +107,11 @@ def body_field_audit(requests: DataFrame) -> DataFrame:
     """
     fields = F.from_json(strip_bom(F.col("body")), "MAP<STRING, VARIANT>",
                          {"allowSingleQuotes": "false"})
-    entries = F.map_entries(fields)
+    parsed = materialize(requests.select("body"), _entries=F.map_entries(fields))
+    entries = F.col("_entries")
     last_only = F.filter(entries, lambda e, i: ~F.exists(
         F.slice(entries, i + 2, F.size(entries) - i - 1), lambda later: later["key"] == e["key"]))
-    df = requests.select(F.explode(last_only).alias("e"))
+    df = parsed.select(F.explode(last_only).alias("e"))
     kind = F.schema_of_variant(F.col("e.value"))
     is_null = F.col("e.value").isNull() | (kind == "VOID")
     return (df.groupBy(F.col("e.key").alias("field")).agg(
@@ -134,11 +133,13 @@ def retried_requests(requests: DataFrame, window_micros: int = RETRY_WINDOW_MICR
 
     Alike requests, ordered by arrival then id, form chains broken by gaps
     longer than the window; every request after the first of its chain is
-    a retry of the chain's first request.
+    a retry of the chain's first request. Bodies are compared by their
+    SHA-256, so the shuffles carry no whole bodies.
     """
-    keys = ["topic", "content_type", "body"]
+    keys = ["topic", "content_type", "_body"]
     df = requests.where(F.col("body").isNotNull()).select(
-        "request_id", *keys, F.unix_micros("received_at").alias("_at"))
+        "request_id", "topic", "content_type", F.sha2("body", 256).alias("_body"),
+        F.unix_micros("received_at").alias("_at"))
     chained = gap_sessions(df, keys, "_at", "request_id", window_micros, RETRY_BUCKET_MICROS)
     gap = F.col("_at") - F.col("_prev.o")
     return chained.where(~F.col("_is_start")).select(

@@ -89,13 +89,12 @@ def _utf8_length(c: Column) -> Column:
 
 def delivery_receipts(records: DataFrame) -> DataFrame:
     """Where each record was stored, its serialized sizes and its time."""
-    recs = unique_records(records, "key", "value", "record_ms", "timestamp_type")
-    return recs.select(
+    return records.select(
         "topic", "partition", "offset",
         _utf8_length(F.col("key")).alias("key_bytes"),
         _utf8_length(F.col("value")).alias("value_bytes"),
         "record_ms",
-        time_type_name(F.col("timestamp_type")).alias("time_type"))
+        time_type_name(F.col("timestamp_type")).alias("time_type")).distinct()
 
 
 def dedup_dump_records(records: DataFrame) -> DataFrame:

@@ -29,12 +29,6 @@ from hitflow.functions.names import (APP_TOPIC_PATTERN, MAIN_TOPIC, app_topic, i
 from hitflow.functions.partitioner import key_partition
 from hitflow.operators.records import unique_records, with_decoded
 
-REASONS = ("null_value", "unknown_type", "bad_json", "wrong_type", "bad_timestamp",
-           "negative_timestamp", "bad_app")
-
-ROUTE_COLUMNS = ("src_partition", "src_offset", "reason", "topic", "partition", "key", "value",
-                 "type_id", "record_ms")
-
 
 def shared_records(records: DataFrame) -> DataFrame:
     """Records stored on the shared topic, named exactly."""
@@ -64,26 +58,27 @@ def classify(records: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).drop("_hit")
 
 
+def classified_shared(records: DataFrame) -> DataFrame:
+    """Every distinct shared-topic record, decoded and classified.
+
+    Copies of the log dump are dropped first: each record is decoded once, and
+    by all tasks after the shuffle, however few row groups the table has.
+    """
+    src = (shared_records(records).select("partition", "offset", "value", "headers", "record_ms")
+           .distinct())
+    return classify(src)
+
+
 def hits(records: DataFrame, *columns: str) -> DataFrame:
     """Routable hits of the shared topic, one row per ``(partition, offset)``.
 
     Output columns: ``src_partition``, ``src_offset`` and the named columns
     among ``app``, ``uri``, ``ip``, ``timestamp``, ``event_ms``, ``record_ms``
-    and ``value``. Records are decoded before the copies of the log dump are
-    dropped, so the deduplicating shuffle only carries the decoded columns.
+    and ``value``.
     """
-    src = shared_records(records).select("partition", "offset", "value", "headers", "record_ms")
-    routable = classify(src).where(F.col("reason").isNull())
-    return (routable.select(F.col("partition").alias("src_partition"),
-                            F.col("offset").alias("src_offset"), *columns)
-            .distinct())
-
-
-def classified_shared(records: DataFrame) -> DataFrame:
-    """Every distinct shared-topic record, decoded and classified."""
-    src = (shared_records(records).select("partition", "offset", "value", "headers", "record_ms")
-           .distinct())
-    return classify(src)
+    routable = classified_shared(records).where(F.col("reason").isNull())
+    return routable.select(F.col("partition").alias("src_partition"),
+                           F.col("offset").alias("src_offset"), *columns)
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:

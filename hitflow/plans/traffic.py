@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitflow.operators import analytics as ops
 from hitflow.operators import routing
+from hitflow.plans.workspace import run_dir
 from hitflow.sources import tables
 
 
@@ -55,6 +56,13 @@ def sliding_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.sliding_hit_counts(_hits(spark, tables_dir, "app", "event_ms"))
 
 
+def hourly_traffic_baseline(spark: SparkSession, tables_dir: str, out_dir: str = None) -> DataFrame:
+    """Write each app's hits per hour and compare them with the same hour of earlier weeks."""
+    out = out_dir or f"{run_dir(spark, 'hourly')}/hits"
+    ops.hits_per_hour(_hits(spark, tables_dir, "app", "record_ms")).write.parquet(out)
+    return ops.hourly_traffic_baseline(spark.read.parquet(out))
+
+
 def ip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ip_sessions(_hits(spark, tables_dir, "app", "ip", "event_ms"))
 
