@@ -154,27 +154,35 @@ def vocabulary(name: str) -> Vocabulary:
         return Vocabulary(f.read())
 
 
-def _map_column(df: DataFrame, source: str, target: str, kind: str, arrow: pa.DataType,
-                convert: Callable[[object], object]) -> DataFrame:
-    """Replace or add ``target`` by ``convert`` of ``source``, a few rows at a time; all other columns stay."""
-    rest = [c for c in df.columns if c != target]
+def _map_column(df: DataFrame, source: str, targets: dict[str, str],
+                convert: Callable[[object], tuple]) -> DataFrame:
+    """Replace or add the ``targets`` (name to type) by ``convert`` of ``source``, a few rows at a time.
+
+    All other columns stay.
+    """
+    rest = [c for c in df.columns if c not in targets]
     fields = {f.name: f for f in df.schema.fields}
-    named = df.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{source}`").alias("_source"))
-    schema = type(df.schema)([fields[c] for c in rest]).add(target, kind)
+    read = rest.index(source) if source in rest else len(rest)
+    replaced = [F.col(f"`{source}`").alias("_source")] if source in targets else []
+    sent = df.select(*[F.col(f"`{c}`") for c in rest], *replaced)
+    schema = type(df.schema)([fields[c] for c in rest])
+    for name, kind in targets.items():
+        schema.add(name, kind)
+    arrow = [pa.type_for_alias(kind) for kind in targets.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, at, size, out = batch.column(len(rest)), 0, 0, []
+            values, at, size, out = batch.column(read), 0, 0, []
             for i in range(len(values)):
-                made = convert(values[i].as_py())
-                out.append(made)
-                size += len(made)
+                out.append(made := convert(values[i].as_py()))
+                size += sum(map(len, made))
                 if len(out) == _ROWS or size > _BYTES or i + 1 == len(values):
                     kept = [c.slice(at, len(out)) for c in batch.columns[:len(rest)]]
-                    yield pa.record_batch([*kept, pa.array(out, arrow)], [*rest, target])
+                    added = [pa.array(column, kind) for column, kind in zip(zip(*out), arrow)]
+                    yield pa.record_batch([*kept, *added], [*rest, *targets])
                     at, size, out = i + 1, 0, []
 
-    return named.mapInArrow(run, schema)
+    return sent.mapInArrow(run, schema)
 
 
 def shared_vocabulary(df: DataFrame, tokenizer_file: str) -> str:
@@ -191,13 +199,29 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids
     column already called ``ids_col`` is replaced.
     """
     name = shared_vocabulary(df, tokenizer_file)
-    return _map_column(df, text_col, ids_col, "binary", pa.binary(), lambda text: vocabulary(name).encode(text or ""))
+    return _map_column(df, text_col, {ids_col: "binary"}, lambda text: (vocabulary(name).encode(text or ""),))
 
 
 def decode_ids(df: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add ``text_col``: the text that the packed ids stand for; null ids give an empty text."""
     name = shared_vocabulary(df, tokenizer_file)
-    return _map_column(df, ids_col, text_col, "string", pa.string(), lambda ids: vocabulary(name).decode(ids or b""))
+    return _map_column(df, ids_col, {text_col: "string"}, lambda ids: (vocabulary(name).decode(ids or b""),))
+
+
+def encode_and_decode(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "ids",
+                      decoded_col: str = "decoded") -> DataFrame:
+    """Add what :func:`encode_texts` and then :func:`decode_ids` add, in one pass over the texts.
+
+    Both steps share a worker and its vocabulary. ``decoded_col`` may be
+    ``text_col``, so that only the decoded texts are sent back.
+    """
+    name = shared_vocabulary(df, tokenizer_file)
+
+    def both(text: str | None) -> tuple[bytes, str]:
+        ids = vocabulary(name).encode(text or "")
+        return ids, vocabulary(name).decode(ids)
+
+    return _map_column(df, text_col, {ids_col: "binary", decoded_col: "string"}, both)
 
 
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -208,7 +232,6 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, tokenizer_file).select("doc_id", "ids")
-    return decode_ids(encoded, tokenizer_file).select(
+    return encode_and_decode(docs, tokenizer_file, decoded_col="text").select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

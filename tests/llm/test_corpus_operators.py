@@ -118,6 +118,11 @@ def test_tokens_match_the_tokenizers_library(docs, rows):
     back = bpe.decode_ids(bpe.encode_texts(docs, TOKENIZER), TOKENIZER)
     assert back.where(F.coalesce("text", F.lit("")) != F.col("decoded")).count() == 0
     assert back.columns == [*docs.columns, "ids", "decoded"]
+    once = bpe.encode_and_decode(docs, TOKENIZER)
+    assert once.columns == back.columns and once.exceptAll(back).count() == 0 and once.count() == len(rows)
+    replaced = bpe.encode_and_decode(docs, TOKENIZER, decoded_col="text")
+    assert replaced.exceptAll(back.select(*[c for c in docs.columns if c != "text"], "ids",
+                                          F.col("decoded").alias("text"))).count() == 0
 
 
 def test_section_tokens_add_up(docs, rows):
