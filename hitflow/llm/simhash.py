@@ -208,6 +208,14 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     return dealt.mapInArrow(_links_in_buckets(max_distance), "a long, b long")
 
 
+def _placed(marked: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint, low, root``: each fingerprint's smallest id, and the smallest fingerprint of its group."""
+    lowest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
+    roots = connected_components(fingerprint_links(lowest, max_distance))
+    return stored(lowest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                  .select("fingerprint", "low", F.coalesce("root", "fingerprint").alias("root")), "simhash")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id``: the smallest id reachable over links, itself included.
@@ -218,20 +226,46 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     gives an empty result; further columns are ignored.
     """
     marked = stored(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
-    lowest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
-    roots = connected_components(fingerprint_links(lowest, max_distance))
-    placed = stored(lowest.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-                    .select("fingerprint", "low", F.coalesce("root", "fingerprint").alias("root")), "simhash")
+    placed = _placed(marked, max_distance)
     groups = placed.groupBy("root").agg(F.min("low").alias("component_id"))
     named = placed.join(groups, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each group of near duplicates, all columns kept."""
-    groups = near_duplicates(docs, id_col, text_col)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs[id_col] == kept["_kept"], "left_semi")
+def _with_fingerprint(docs: DataFrame, text_col: str, shingle_words: int) -> DataFrame:
+    """All columns of ``docs`` and ``_fingerprint``."""
+    at, names = docs.columns.index(text_col), [*docs.columns, "_fingerprint"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = text_fingerprints(batch.column(at), shingle_words)
+            yield pa.record_batch([*batch.columns, pa.array(found.view(np.int64))], names)
+
+    return docs.mapInArrow(run, type(docs.schema)(list(docs.schema.fields)).add("_fingerprint", "long"))
+
+
+def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of each group of near duplicates, all columns kept: the row with the smallest id.
+
+    Every row is a document of its own here. Of rows with the same id, only
+    near duplicates are dropped, and a row without an id stays if its group
+    has no row with one.
+    """
+    marked = stored(fingerprints(docs, id_col, text_col, shingle_words), "simhash")
+    first = F.min(F.struct(F.col("low").isNull().alias("none"), "low", "fingerprint"))
+    kept = (_placed(marked, max_distance).groupBy("root").agg(first.alias("first"))
+            .select(F.col("first.low").alias("_kept"), F.col("first.fingerprint").alias("_print")))
+    # Ids that don't tell rows apart. Mostly there are none; the written table's size lets the planner see that.
+    vague = stored(marked.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "simhash")
+    clear = kept.join(vague, F.col("_kept") == F.col("doc_id"), "left_anti").where("_kept is not null")
+    alone = docs.join(clear, docs[id_col] == clear["_kept"], "left_semi")
+
+    unclear = _with_fingerprint(docs.join(vague.withColumnRenamed("doc_id", "_vague"),
+                                          docs[id_col].eqNullSafe(F.col("_vague")), "left_semi"), text_col, shingle_words)
+    chosen = unclear.join(kept, unclear[id_col].eqNullSafe(kept["_kept"]) & (unclear["_fingerprint"] == kept["_print"]),
+                          "left_semi").dropDuplicates([id_col, "_fingerprint"])
+    return alone.unionByName(chosen.drop("_fingerprint"))
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

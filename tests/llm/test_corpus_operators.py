@@ -90,6 +90,17 @@ def test_near_duplicate_groups(docs, rows):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, docs, rows):
+    groups = {r["component_id"] for r in simhash.near_duplicates(docs).collect()}
+    assert sorted(r["doc_id"] for r in simhash.deduplicate(docs).collect()) == sorted(groups)
+    rng = random.Random(8)
+    a, b, c, d = (invented(rng, "aa", 80) for _ in range(4))
+    # Repeated rows, one id for two texts, and rows without an id.
+    odd = [(1, a), (1, a), (1, b), (2, b), (3, c), (None, c), (None, d), (None, d), (4, None), (5, "")]
+    kept = simhash.deduplicate(spark.createDataFrame(odd, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (3, c), (None, d), (4, None)], key=str)
+
+
 @pytest.mark.parametrize("index_words", [400_000, 2_000])
 def test_repeated_passages(docs, rows, monkeypatch, index_words):
     monkeypatch.setattr(passages, "_INDEX_WORDS", index_words)
