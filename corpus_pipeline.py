@@ -38,7 +38,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add each text's packed token ids and their number, and whether the ids decode to the same text."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, tokenizer_file), tokenizer_file)
+    decoded = bpe.encode_and_decode(docs, tokenizer_file)
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return decoded.withColumns({"n_tokens": (F.length("ids") / 4).cast("long"), "exact": same}).drop("decoded")
 
