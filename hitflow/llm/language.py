@@ -144,19 +144,27 @@ class LanguageModels(NamedTuple):
         return [self.names[b] if s else UNKNOWN for b, s in zip(best, some)], score, accepted
 
 
+def _lowest(ranks: DataFrame, most: int, *keys: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_order"))
+    return ranks.withColumn("_rank", rank).where(F.col("_rank") <= most)
+
+
 def sample_texts(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20_000) -> DataFrame:
     """``lang, text``: a fixed random sample with at most ``texts_per_language`` rows of each language.
 
     Texts of more than ``longest_text`` characters aren't sampled, so the
-    sample's size is bounded. Nulls in either column are left out.
+    sample's size is bounded. Rows with the same id and text count as one, and
+    nulls in either column are left out.
     """
-    order = F.xxhash64(F.col("doc_id"), F.lit("sample"))
+    order = F.xxhash64(F.col("doc_id"), F.col("text"))
     usable = docs.where("lang is not null").where(F.length("text").between(1, longest_text))
     marked = usable.select("lang", "text", order.alias("_order"))
-    ranks = marked.select("lang", "_order").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order")))
-    last = ranks.where(F.col("_rank") <= texts_per_language).groupBy("lang").agg(F.max("_order").alias("_last"))
-    return marked.join(last, "lang").where("_order <= _last").select("lang", "text", "_order")
+    # Ranking within buckets first leaves few rows for a frequent language's last ranking.
+    ranks = marked.select("lang", "_order", F.pmod("_order", F.lit(16)).alias("_bucket"))
+    lowest = _lowest(_lowest(ranks, texts_per_language, "lang", "_bucket"), texts_per_language, "lang")
+    last = lowest.groupBy("lang").agg(F.max("_order").alias("_last"))
+    chosen = marked.join(last, "lang").where("_order <= _last")
+    return chosen.groupBy("lang", "_order").agg(F.any_value("text").alias("text")).select("lang", "text", "_order")
 
 
 def train(sample: DataFrame) -> LanguageModels:
