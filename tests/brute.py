@@ -14,7 +14,7 @@ TIME = re.compile(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})")
 FIELDS = ("app", "uri", "ip", "timestamp")
 
 
-def _reject_constant(name):
+def reject_constant(name):
     raise ValueError(name)
 
 
@@ -29,7 +29,7 @@ def decode(text):
     if not text.startswith("{"):
         return bad
     decoder = json.JSONDecoder(object_pairs_hook=lambda pairs: ("obj", pairs),
-                               parse_constant=_reject_constant)
+                               parse_constant=reject_constant)
     try:
         parsed, _ = decoder.raw_decode(text)
     except ValueError:
@@ -155,3 +155,21 @@ def hits(records):
             out.append((r["offset"], f["app"], f["uri"], f["ip"], f["timestamp"], ms,
                         r["record_ms"]))
     return out
+
+
+def publish_status(r):
+    """(status, fields) of one request under the endpoint's checks, in order."""
+    valid, f = decode(r["body"])
+    media = (r["content_type"] or "").split(";", 1)[0].strip(" ").lower()
+    if r["topic"] is None:
+        return "missing_topic", f
+    if r["content_type"] is None or not (media == "application/json" or media.endswith("+json")):
+        return "bad_content_type", f
+    if not valid:
+        return "bad_body", f
+    app = f["app"] if f["app"] is not None else "null"
+    if not LEGAL.fullmatch(PREFIX + app):
+        return "bad_app", f
+    if not LEGAL.fullmatch(r["topic"]):
+        return "bad_topic", f
+    return "ok", f

@@ -9,15 +9,15 @@ import duckdb
 TABLES = ("topic_records", "hit_requests", "known_topics", "topic_requests", "group_commits")
 
 
-def _canon(v):
+def canon(v):
     if v is None:
         return None
     if hasattr(v, "asDict"):
-        return tuple(_canon(x) for x in v.asDict(recursive=False).values())
+        return tuple(canon(x) for x in v.asDict(recursive=False).values())
     if isinstance(v, dict):
-        return tuple(_canon(x) for x in v.values())
+        return tuple(canon(x) for x in v.values())
     if isinstance(v, (list, tuple)):
-        return tuple(_canon(x) for x in v)
+        return tuple(canon(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, float):
@@ -30,7 +30,7 @@ def _canon(v):
 
 
 def spark_rows(df):
-    return Counter(tuple(_canon(x) for x in row) for row in df.collect())
+    return Counter(tuple(canon(x) for x in row) for row in df.collect())
 
 
 def duckdb_rows(tables_dir: str, sql: str):
@@ -38,7 +38,7 @@ def duckdb_rows(tables_dir: str, sql: str):
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return Counter(tuple(_canon(x) for x in row) for row in con.execute(sql).fetchall())
+    return Counter(tuple(canon(x) for x in row) for row in con.execute(sql).fetchall())
 
 
 def assert_same(actual: Counter, expected: Counter, limit: int = 5):

@@ -104,30 +104,12 @@ def test_lateness_quantiles_are_ranked_values(spark, tables_dir):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (app, q, v)
 
 
-def _status(r):
-    """Publish status of one request under the endpoint's checks, in order."""
-    valid, f = brute.decode(r["body"])
-    media = (r["content_type"] or "").split(";", 1)[0].strip(" ").lower()
-    if r["topic"] is None:
-        return "missing_topic", f
-    if r["content_type"] is None or not (media == "application/json" or media.endswith("+json")):
-        return "bad_content_type", f
-    if not valid:
-        return "bad_body", f
-    app = f["app"] if f["app"] is not None else "null"
-    if not brute.LEGAL.fullmatch(brute.PREFIX + app):
-        return "bad_app", f
-    if not brute.LEGAL.fullmatch(r["topic"]):
-        return "bad_topic", f
-    return "ok", f
-
-
 def test_publish_http_hits(spark, tables_dir):
     import json
     from hitflow.plans import publishing
     expected = Counter()
     for r in _rows(tables_dir, "hit_requests"):
-        status, f = _status(r)
+        status, f = brute.publish_status(r)
         if status == "ok":
             value = json.dumps({k: f[k] for k in brute.FIELDS}, ensure_ascii=False,
                                separators=(",", ":"))
