@@ -16,6 +16,7 @@ done by built-in column expressions.
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 #: Kinds in the order that breaks ties between spans with the same start.
 KINDS = ("assign", "access", "hex", "random")
@@ -30,6 +31,12 @@ _IDENTIFIER = "[A-Za-z][A-Za-z_]{7,}"
 #: The models know the characters from "+" to "z".
 _FIRST, _CODES = ord("+"), ord("z") - ord("+") + 1
 
+#: Share of an even distribution in the model of random strings, which so expects characters no sample has.
+_EVEN = 0.5
+
+#: Pairs of characters that labelled secrets of one rule and character set count as at most.
+_GROUP_PAIRS = 2000
+
 _SPAN = "struct<start:int,rank:int,end:int>"
 
 
@@ -64,23 +71,25 @@ def _rule_spans(text: Column) -> Column:
 
 
 def labelled_strings(docs: DataFrame, text_col: str = "text", most: int = 5000) -> DataFrame:
-    """``string, is_secret``: samples that the rules label, at most ``most`` of each label.
+    """``string, is_secret, rule``: strings that the rules label.
 
-    Secrets are strings that a rule finds. Ordinary identifiers are the first
-    long word of each text in which no rule finds any. Which ones are taken
+    Secrets are the different strings that a rule finds, one of each text, with
+    the rule's name. Ordinary identifiers are the first long word of each text
+    in which no rule finds any, at most ``most`` of them. Which ones are taken
     depends on the strings' hashes only.
     """
     text = F.col(f"`{text_col}`")
     any_rule = F.lit(False)
     for pattern in _PATTERNS.values():
         any_rule = any_rule | text.rlike(pattern)
-    value = F.coalesce(*[F.when(F.regexp_extract(text, p, g) != "", F.regexp_extract(text, p, g))
-                         for p, g in ((_PATTERNS["hex"], 0), (_PATTERNS["access"], 0), (_ASSIGN, 1))])
-    string = F.when(any_rule, value).otherwise(F.regexp_extract(text, _IDENTIFIER, 0))
-    found = docs.select(string.alias("string"), any_rule.alias("is_secret")).where("length(string) > 7")
-    parts = [found.where(F.col("is_secret") == label).orderBy(F.xxhash64("string"), "string").limit(most)
-             for label in (True, False)]
-    return parts[0].unionByName(parts[1])
+    value = F.coalesce(*[F.when(F.regexp_extract(text, _PATTERNS[kind], group) != "", F.struct(
+        F.regexp_extract(text, _PATTERNS[kind], group).alias("string"), F.lit(kind).alias("rule")))
+        for kind, group in (("hex", 0), ("access", 0), ("assign", 1))])
+    secret = docs.where(any_rule).select(value.alias("found")).select("found.string", F.lit(True).alias(
+        "is_secret"), "found.rule").where("length(string) > 7").distinct()
+    other = docs.where(~any_rule).select(F.regexp_extract(text, _IDENTIFIER, 0).alias("string"), F.lit(False).alias(
+        "is_secret"), F.lit(None).cast("string").alias("rule")).where("length(string) > 7")
+    return secret.unionByName(other.orderBy(F.xxhash64("string"), "string").limit(most))
 
 
 def _code(char: Column) -> Column:
@@ -90,24 +99,37 @@ def _code(char: Column) -> Column:
 def train_models(samples: DataFrame) -> DataFrame:
     """One row, ``ratios``: the log-likelihood ratio of each pair of adjacent characters.
 
-    ``samples`` has ``string`` and ``is_secret``. With characters numbered from
-    "+" to "z", entry ``80 * a + b`` is the logarithm of P(b after a) among
-    secrets over that among the others. Pairs
-    are counted with one added to each count, so pairs never seen, and samples
-    without a row of one label, are harmless.
+    ``samples`` has ``string``, ``is_secret`` and ``rule``. With characters
+    numbered from "+" to "z", entry ``80 * a + b`` is the logarithm of P(b after
+    a) among secrets over that among the others.
+
+    Secrets of one rule and character set, such as hexadecimal digests, have a
+    bounded weight however many there are, and an even distribution always has
+    the share ``_EVEN``. The others count as written and in capitals, as
+    constants are, with one added to each count. Samples without a row of one
+    label are harmless.
     """
-    chars = samples.select("is_secret", F.split("string", "").alias("c"), F.length("string").alias("n")).where("n > 1")
-    pairs = chars.select("is_secret", F.explode(F.transform(F.sequence(F.lit(0), F.col("n") - 2), lambda i: F.struct(
+    string = F.col("string")
+    forms = F.when(F.col("is_secret"), F.array(string)).otherwise(F.array(string, F.upper(string)))
+    written = samples.select("is_secret", "rule", F.explode(forms).alias("string"))
+    kinds = F.concat(*[string.rlike(c).cast("string") for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")])
+    group = F.when(F.col("is_secret"), F.concat(F.coalesce("rule", F.lit("")), kinds))
+    chars = written.select(group.alias("group"), F.split("string", "").alias("c"), F.length("string").alias("n")).where(
+        "n > 1")
+    pairs = chars.select("group", F.explode(F.transform(F.sequence(F.lit(0), F.col("n") - 2), lambda i: F.struct(
         _code(F.get("c", i)).alias("a"), _code(F.get("c", i + 1)).alias("b")))).alias("p"))
     known = F.col("p.a").between(0, _CODES - 1) & F.col("p.b").between(0, _CODES - 1)
-    pairs = pairs.where(known).groupBy("p.a", "p.b").agg(
-        F.count_if("is_secret").alias("secret"), F.count_if(~F.col("is_secret")).alias("other"))
+    grouped = pairs.where(known).groupBy("group", "p.a", "p.b").agg(F.count("*").alias("n"))
+    weight = F.least(F.lit(1.0), _GROUP_PAIRS / F.sum("n").over(Window.partitionBy("group")))
+    pairs = grouped.withColumn("weighted", F.col("n") * weight).groupBy("a", "b").agg(
+        F.sum(F.when(F.col("group").isNotNull(), F.col("weighted"))).alias("secret"),
+        F.sum(F.when(F.col("group").isNull(), F.col("n"))).alias("other"))
     codes = samples.sparkSession.range(_CODES * _CODES).select(
         F.floor(F.col("id") / _CODES).cast("int").alias("a"), (F.col("id") % _CODES).cast("int").alias("b"))
     counted = codes.join(pairs, ["a", "b"], "left").fillna(0, ["secret", "other"])
     totals = counted.groupBy("a").agg(F.sum("secret").alias("secrets"), F.sum("other").alias("others"))
-    ratio = F.log((F.col("secret") + 1) / (F.col("secrets") + _CODES)) \
-        - F.log((F.col("other") + 1) / (F.col("others") + _CODES))
+    seen = F.when(F.col("secrets") > 0, F.col("secret") / F.col("secrets")).otherwise(1 / _CODES)
+    ratio = F.log((1 - _EVEN) * seen + _EVEN / _CODES) - F.log((F.col("other") + 1) / (F.col("others") + _CODES))
     cells = counted.join(totals, "a").select((F.col("a") * _CODES + F.col("b")).alias("at"), ratio.alias("ratio"))
     ordered = F.array_sort(F.collect_list(F.struct("at", "ratio")))
     return cells.agg(F.transform(ordered, lambda cell: cell["ratio"]).alias("ratios"))

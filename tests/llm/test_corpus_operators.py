@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -189,6 +190,25 @@ def test_secrets_and_redaction(spark):
     assert clean == dict(enumerate(texts)) | {0: "é🙂 [secret]' and [secret]", 2: "[secret]"}
 
 
+@pytest.mark.parametrize("labelled", [140, 5000])
+def test_random_strings_are_found_however_many_digests_are_labelled(spark, labelled):
+    # All credentials here are made up.
+    rng = random.Random(4)
+    digests = [("".join(rng.choices("0123456789abcdef", k=40)), True, "hex") for _ in range(labelled)]
+    names = [(invented(rng, "aa", 9).replace(" ", "")[:12], False, None) for _ in range(3000)]
+    models = secrets.train_models(spark.createDataFrame(digests + names, "string string, is_secret boolean, rule string"))
+    capitals, small = string.ascii_uppercase + string.digits, string.ascii_lowercase
+    texts = {"mixed": ["".join(rng.choices(capitals + small, k=40)) for _ in range(200)],
+             "capitals": ["".join(rng.choices(capitals, k=40)) for _ in range(200)],
+             "ordinary": [invented(rng, "aa", 20).replace(" ", "_")[:40] for _ in range(200)]}
+    texts["constants"] = [text.upper() for text in texts["ordinary"]]
+    docs = spark.createDataFrame([(k, t) for k, own in texts.items() for t in own], "kind string, text string")
+    found = secrets.find_secrets(docs, models).where(F.size("secrets") > 0).groupBy("kind").count()
+    share = {r["kind"]: r["count"] / 200 for r in found.collect()}
+    assert share["mixed"] > 0.95 and share["capitals"] > 0.9
+    assert share.keys() == {"mixed", "capitals"}
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(9)
     item, other = invented(rng, "aa", 60), invented(rng, "bb", 40)
