@@ -78,10 +78,15 @@ def _nearest_in_cell(k: int):
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []
         if len(queries) and len(vectors):
-            ids, points = vectors["vec_id"].to_numpy(), _matrix(vectors["vector"].combine_chunks())
+            ids = vectors["vec_id"].to_numpy()
+            order = np.argsort(ids, kind="stable")
+            points, first = _matrix(vectors["vector"].combine_chunks())[order], np.flatnonzero(
+                np.diff(ids[order], prepend=ids[order[0]] - 1))
+            ids = ids[order][first]
             length = np.sqrt(np.einsum("ij,ij->i", points, points))
             for query, at in zip(queries["vec_id"].to_pylist(), _matrix(queries["vector"].combine_chunks())):
                 score = np.einsum("ij,j->i", points, at) / (length * np.sqrt(np.einsum("i,i->", at, at)))
+                score = np.maximum.reduceat(score, first)  # an id counts once, with its nearest row
                 score[ids == query] = -np.inf
                 some = np.arange(len(ids))
                 if len(ids) > k:

@@ -242,6 +242,18 @@ def test_neighbours_recall_and_order(spark):
     assert max(r["vec_id"] for r in found) < 900
 
 
+def test_repeated_rows_take_no_neighbours_places(spark):
+    rng = np.random.default_rng(6)
+    near = rng.normal(size=16) + rng.normal(size=(12, 16)) / 50
+    rows = [(i, p.tolist()) for i, p in enumerate(near)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    once = neighbours.nearest_neighbours(vectors, vectors)
+    repeated = neighbours.nearest_neighbours(spark.createDataFrame(rows * 6, vectors.schema), vectors)
+    columns = ["query_id", "rank", "vec_id"]
+    assert once.count() == 60
+    assert sorted(map(tuple, repeated.select(columns).collect())) == sorted(map(tuple, once.select(columns).collect()))
+
+
 def test_archive_gives_records_back(spark, scratch):
     pages = [(1, "http://a/", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b/", None), (4, "http://c/", "")]
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch + "/w")
