@@ -8,7 +8,8 @@ cells of every table, and all vectors there are compared exactly.
 Vectors that lie near each other share many cells, others few. How many cells
 hold the true neighbours depends on the data: for vectors without any
 structure, neighbours are hardly nearer than the rest and a large share of
-all vectors has to be compared.
+all vectors has to be compared. A query whose cells hold too few vectors is
+compared with all of them.
 """
 
 from collections.abc import Iterator
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hitflow.llm.stores import stored
+
 TABLES = 16
 PROBES = 6
 
-#: Vectors of a cell compared in one task; fuller cells are split.
+#: Vectors of a cell, or of all vectors, compared in one task; fuller cells are split.
 _CELL_ROWS = 16384
 
 
@@ -100,6 +103,19 @@ def _nearest_in_cell(k: int):
     return compare
 
 
+def _compared(queries: DataFrame, vectors: DataFrame, k: int, *keys: str) -> DataFrame:
+    """The ``k`` best of the vectors that share a query's ``keys``, for each value of the keys."""
+    return queries.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInArrow(
+        _nearest_in_cell(k), "query_id long, vec_id long, score double")
+
+
+def _ranked(near: DataFrame, k: int) -> DataFrame:
+    once = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = TABLES,
                        probes: int = PROBES) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest vectors by cosine, itself left out.
@@ -107,8 +123,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
     Both tables have ``vec_id, embedding``; further columns are ignored. Ranks
     start at 1 and equal cosines are ordered by ``vec_id``. Vectors that are
     null, zero, of another length than most, or that hold a null or non-finite
-    component take no part. A query with fewer neighbours in its cells gets
-    fewer rows; repeated rows count once.
+    component take no part. Repeated rows count once. A query gets fewer than
+    ``k`` rows only if there are fewer other vectors.
     """
     size = vectors.agg(F.mode(F.size("embedding"))).first()[0] or 0
 
@@ -125,12 +141,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
         "cell", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector")
     asked = _with_cells(usable(queries), tables, probes).join(parts, "cell").select(
         "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vec_id", "vector")
-    near = asked.groupBy("cell", "part").cogroup(dealt.groupBy("cell", "part")).applyInArrow(
-        _nearest_in_cell(k), "query_id long, vec_id long, score double")
-    once = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    found = stored(_ranked(_compared(asked, dealt, k, "cell", "part"), k), "neighbours")
+
+    numbers = found.groupBy("query_id").agg(F.count("*").alias("found"))
+    short = usable(queries).join(numbers, F.col("vec_id") == F.col("query_id"), "left").where(
+        F.coalesce("found", F.lit(0)) < k).select("vec_id", "vector")
+    if short.isEmpty():
+        return found
+    everything = usable(vectors)
+    blocks = everything.count() // _CELL_ROWS + 1
+    dealt = everything.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    asked = short.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rest = _compared(asked, dealt, k, "part")
+    return _ranked(found.select("query_id", "vec_id", "score").unionByName(rest), k)
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

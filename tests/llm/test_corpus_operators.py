@@ -254,6 +254,15 @@ def test_repeated_rows_take_no_neighbours_places(spark):
     assert sorted(map(tuple, repeated.select(columns).collect())) == sorted(map(tuple, once.select(columns).collect()))
 
 
+def test_every_query_gets_all_neighbours_there_are(spark):
+    points = np.random.default_rng(7).normal(size=(5, 64))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in found} == {
+        (q, k + 1): j for q in range(5) for k, j in enumerate([j for j in np.argsort(-unit @ unit[q]) if j != q])}
+
+
 def test_archive_gives_records_back(spark, scratch):
     pages = [(1, "http://a/", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b/", None), (4, "http://c/", "")]
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch + "/w")
