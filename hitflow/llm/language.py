@@ -152,13 +152,15 @@ def _lowest(ranks: DataFrame, most: int, *keys: str) -> DataFrame:
 def sample_texts(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20_000) -> DataFrame:
     """``lang, text``: a fixed random sample with at most ``texts_per_language`` rows of each language.
 
-    Texts of more than ``longest_text`` characters aren't sampled, so the
-    sample's size is bounded. Rows with the same id and text count as one, and
-    nulls in either column are left out.
+    Of texts with more than ``longest_text`` characters a random passage of that
+    length is taken, so the sample's size is bounded. Rows with the same id and
+    text count as one, and nulls in either column are left out.
     """
     order = F.xxhash64(F.col("doc_id"), F.col("text"))
-    usable = docs.where("lang is not null").where(F.length("text").between(1, longest_text))
-    marked = usable.select("lang", "text", order.alias("_order"))
+    spare = F.greatest(F.length("text") - longest_text, F.lit(0))
+    passage = F.substring("text", (F.pmod(F.xxhash64(order), spare + 1) + 1).cast("int"), F.lit(longest_text))
+    usable = docs.where("lang is not null").where(F.length("text") > 0)
+    marked = usable.select("lang", passage.alias("text"), order.alias("_order"))
     # Ranking within buckets first leaves few rows for a frequent language's last ranking.
     ranks = marked.select("lang", "_order", F.pmod("_order", F.lit(16)).alias("_bucket"))
     lowest = _lowest(_lowest(ranks, texts_per_language, "lang", "_bucket"), texts_per_language, "lang")

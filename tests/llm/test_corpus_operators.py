@@ -161,6 +161,17 @@ def test_languages_of_held_out_texts(docs, rows):
     assert {r["lang_pred"] for r in language.identify_languages(docs, none).collect()} == {"und"}
 
 
+def test_languages_with_long_texts_only_have_a_model(spark):
+    rng = random.Random(12)
+    long = [(i, invented(rng, "bb", 6000), "bb") for i in range(6)]
+    short = [(i, invented(rng, "aa", 50), "aa") for i in range(10, 30)]
+    docs = spark.createDataFrame(long + short, "doc_id long, text string, lang string")
+    sample = language.sample_texts(docs)
+    assert sample.agg(F.max(F.length("text"))).first()[0] == 20_000 < min(len(text) for _, text, _ in long)
+    found = language.identify_languages(docs, language.train(sample)).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in found)
+
+
 def test_language_model_beats_single_tokens(docs, rows):
     counts = language_model.token_counts(docs).cache()
     vocabulary = language_model.frequent_words(counts)
