@@ -41,6 +41,16 @@ def test_each_batch_of_hits_is_merged_once(spark, scratch):
     assert spark_rows(counts.merge_batch(scratch, second)) == merged
 
 
+def test_later_hits_with_equal_counts_are_no_repeat(spark, scratch):
+    def hits(*offsets):
+        return spark.createDataFrame([(0, i, "a", "/x") for i in offsets],
+                                     "src_partition int, src_offset long, app string, uri string")
+
+    counts.merge_batch(scratch, hits(1, 2))
+    for _ in range(2):
+        assert spark_rows(counts.merge_batch(scratch, hits(3, 4))) == {("a", "/x", 4): 1}
+
+
 def test_rebalancing_keeps_whole_records(spark, data_dir, scratch):
     moved = routing.rebalance_topic_partitions(spark, f"{data_dir}/sf0.001", scratch + "/topics")
     stored = spark.read.parquet(scratch + "/topics")
