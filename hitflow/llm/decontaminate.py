@@ -6,12 +6,8 @@ of 0.8 or more (a shingle weighs as often as it occurs).
 
 1. A window without any of an item's shingles can't be similar to it. Looking
    up every shingle of every document among those of the items finds where
-   windows can start.
-2. Each such window gets a 64-bit SimHash of its words, as does each item. The
-   fingerprints are cut into seven blocks. Of two that differ in at most 13
-   bits, some block differs in at most one, so joining on blocks, with the
-   items' one-bit neighbours, meets all pairs within that radius.
-3. The exact similarity decides.
+   windows can start, and which items to hold them against.
+2. The exact similarity decides, so no passage is missed.
 
 Upper and lower case count as equal. All work is done by built-in column
 expressions.
@@ -24,8 +20,6 @@ from hitflow.llm.stores import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 13
-_BLOCKS = ((0, 10), (10, 9), (19, 9), (28, 9), (37, 9), (46, 9), (55, 9))
 _SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -40,29 +34,6 @@ def _shingles(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
 
 
-def _simhash(words: Column) -> Column:
-    """64-bit fingerprint: a bit is set if it is set in over half of the words' hashes."""
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-
-    def add(state: Column, word_hash: Column) -> Column:
-        return F.transform(state, lambda n, bit: n + F.getbit(word_hash, bit))
-
-    counts = F.aggregate(hashes, F.array_repeat(F.lit(0).cast("long"), 64), add)
-    set_bits = F.transform(counts, lambda n, bit: F.when(2 * n > F.size(words), F.call_function(
-        "shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")))
-    return F.aggregate(set_bits, F.lit(0).cast("long"), lambda state, bit: state.bitwiseOR(bit))
-
-
-def _blocks(fingerprint: Column, neighbours: bool) -> Column:
-    """The fingerprint's blocks as ``block, value``, with all one-bit neighbours if asked for."""
-    out = []
-    for block, (at, bits) in enumerate(_BLOCKS):
-        value = F.shiftrightunsigned(fingerprint, at).bitwiseAND(F.lit((1 << bits) - 1))
-        for change in (0, *(1 << b for b in range(bits))) if neighbours else (0,):
-            out.append(F.struct(F.lit(block).alias("block"), value.bitwiseXOR(F.lit(change)).alias("value")))
-    return F.explode(F.array(*out))
-
-
 def _similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of two arrays of shingles."""
     def times(shingles: Column, x: Column) -> Column:
@@ -82,28 +53,25 @@ def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     equal ids count as one document or item, and an empty table on either side
     gives an empty result.
     """
+    # Items are told apart by their words, so that those without an id are found too.
     known = stored(items.select("item_id", _words(F.col("text")).alias("words")).where("words is not null").select(
-        "item_id", F.size("words").alias("n_words"), _shingles(F.col("words")).alias("item_shingles"),
-        _simhash(F.col("words")).alias("item_print")), "benchmark")
-    places = stored(known.select("item_id", "n_words", F.posexplode("item_shingles").alias("item_at", "shingle")),
-                    "benchmark").select("n_words", "item_at", "shingle").distinct()
+        "item_id", F.xxhash64("words").alias("item"), F.size("words").alias("n_words"),
+        _shingles(F.col("words")).alias("item_shingles")), "benchmark")
+    places = stored(known.select("item", "n_words", F.posexplode("item_shingles").alias("item_at", "shingle")).distinct(),
+                    "benchmark")
 
     worded = docs.select("doc_id", _words(F.col("text")).alias("words")).where("words is not null")
     looked_up = worded.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
     starts = stored(looked_up.join(places, "shingle").select(
-        "doc_id", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"), "n_words").distinct(),
+        "doc_id", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"), "n_words", "item").distinct(),
         "windows")
 
     windows = worded.join(starts, "doc_id").select(
-        "doc_id", "first_word", "n_words", F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("window"))
-    printed = windows.select("doc_id", "first_word", "n_words", _shingles(F.col("window")).alias("shingles"),
-                             _simhash(F.col("window")).alias("print"))
-    printed = printed.select("*", _blocks(F.col("print"), neighbours=False).alias("key"))
-    blocks = known.select("*", _blocks(F.col("item_print"), neighbours=True).alias("key"))
-    near = printed.join(blocks, ["n_words", "key"]).where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    judged = near.select("doc_id", "item_id", "first_word", "n_words",
-                         _similarity(F.col("shingles"), F.col("item_shingles")).alias("similarity"))
+        "doc_id", "first_word", "n_words", "item",
+        _shingles(F.slice("words", F.col("first_word") + 1, F.col("n_words"))).alias("shingles"))
+    judged = windows.join(known, ["item", "n_words"]).select(
+        "doc_id", "item_id", "first_word", "n_words",
+        _similarity(F.col("shingles"), F.col("item_shingles")).alias("similarity"))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "n_words"))
     return judged.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("first_word"), "best.n_words")

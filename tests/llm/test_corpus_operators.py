@@ -236,6 +236,17 @@ def test_benchmark_passages(spark):
     assert decontaminate.contaminated_passages(docs, items.limit(0)).count() == 0
 
 
+def test_every_similar_enough_benchmark_passage_is_found(spark):
+    # Made-up passages; the last tenth of each is replaced by one word over and over.
+    rng = random.Random(10)
+    items = [(i, " ".join(f"{rng.getrandbits(20):x}" for _ in range(60))) for i in range(100)]
+    docs = [(i, " ".join(text.split()[:54] + ["again"] * 6)) for i, text in items]
+    found = decontaminate.contaminated_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(100)}
+    assert {round(r["similarity"], 6) for r in found} == {round(50 / 62, 6)}
+
+
 def test_neighbours_recall_and_order(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(800, 20))
