@@ -32,9 +32,10 @@ _PARSE_OPTIONS = {
 }
 
 
-# Everything up to the next number outside of strings, and the number.
+# Everything up to the next number outside of strings, and the number. A number before a colon stands
+# where a field's name should be; it stays, so that the text stays malformed.
 _TO_NUMBER = (r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)'
-              r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=[\s,}\]])')
+              r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])')
 
 
 def quote_numbers(text: Column) -> Column:

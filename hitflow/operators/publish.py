@@ -106,7 +106,7 @@ def body_field_audit(requests: DataFrame) -> DataFrame:
     dropped inside the row, so no shuffle is spent on them.
     """
     fields = F.from_json(strip_bom(F.col("body")), "MAP<STRING, VARIANT>",
-                         {"allowSingleQuotes": "false"})
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     parsed = materialize(requests.select("body"), _entries=F.map_entries(fields))
     entries = F.col("_entries")
     last_only = F.filter(entries, lambda e, i: ~F.exists(

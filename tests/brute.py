@@ -29,7 +29,7 @@ def decode(text):
     if not text.startswith("{"):
         return bad
     decoder = json.JSONDecoder(object_pairs_hook=lambda pairs: ("obj", pairs),
-                               parse_constant=reject_constant)
+                               parse_constant=reject_constant, parse_int=str, parse_float=str)
     try:
         parsed, _ = decoder.raw_decode(text)
     except ValueError:
