@@ -56,7 +56,7 @@ def publish_hits(spark: SparkSession, tables_dir: str, out_dir: str = None) -> D
     """Append every valid hit to the topic its request names, and return the stored records."""
     out = out_dir or f"{run_dir(spark, 'publish')}/topics"
     published = ops.publish_hits(tables.hit_requests(spark, tables_dir))
-    topic_store.append(published.select(
+    topic_store.write(published.select(
         "partition", "key", "value", tag_headers(F.col("type_id")).alias("headers"), "record_ms",
         "request_id", "topic"), out)
     stored = topic_store.read(spark, out, PUBLISHED_STORE)
@@ -75,7 +75,7 @@ def publish_http_hits(spark: SparkSession, tables_dir: str, out_dir: str = None)
     ops.with_status(tables.hit_requests(spark, tables_dir)).write.mode("overwrite").parquet(
         staged_path)
     staged = spark.read.parquet(staged_path)
-    topic_store.append(_published_rows(staged.where(F.col("status") == "ok")), f"{out}/topics")
+    topic_store.write(_published_rows(staged.where(F.col("status") == "ok")), f"{out}/topics")
     (staged.where(F.col("status") != "ok").select(*REJECTED_REQUESTS.fieldNames())
      .write.mode("overwrite").parquet(f"{out}/rejected"))
     stored = topic_store.read(spark, f"{out}/topics", PUBLISHED_STORE)
@@ -110,10 +110,10 @@ def hits_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str = None) -
     result = routing_result(routing.classify(shared), catalog)
     result.write.mode("overwrite").parquet(f"{out}/routing")
     staged = spark.read.parquet(f"{out}/routing")
-    topic_store.append(routed_rows(staged), f"{out}/routed")
+    topic_store.write(routed_rows(staged), f"{out}/routed")
     rejected_rows(staged).write.mode("overwrite").parquet(f"{out}/quarantine")
     routed = topic_store.read(spark, f"{out}/routed", ROUTED_STORE)
-    requests = ops.with_status(tables.hit_requests(spark, tables_dir))
+    requests = spark.read.parquet(f"{out}/publish/requests")
     catalog_ops.register_app_topics(requests, catalog).write.mode("overwrite").parquet(f"{out}/catalog")
     (spark.read.parquet(f"{out}/catalog").join(catalog.select("topic"), "topic", "left_anti")
      .write.mode("overwrite").parquet(f"{out}/new_topics"))
@@ -127,13 +127,12 @@ def hits_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str = None) -
     decoded = record_ops.with_decoded(arrived.unionByName(direct)).where("decoded")
     report = record_ops.report_lines(decoded, "request_id").select(
         "request_id", "topic", "key", "payload", "time_text")
-    topic_store.rebalanced(report).write.mode("overwrite").partitionBy("topic").parquet(
-        f"{out}/reported")
+    topic_store.write(report, f"{out}/reported", "overwrite")
     schema = T.StructType([
         T.StructField("request_id", T.LongType()), T.StructField("key", T.StringType()),
         T.StructField("payload", T.StringType()), T.StructField("time_text", T.StringType()),
         T.StructField("topic", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{out}/reported").select(
+    return topic_store.read(spark, f"{out}/reported", schema).select(
         "request_id", "topic", "key", "payload", "time_text")
 
 
