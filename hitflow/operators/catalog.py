@@ -4,12 +4,19 @@ Topics are never shrunk. A topic that routed hits need but the catalog
 lacks is created with the defaults of one partition, one replica and
 create-time stamps. Explicit create-or-grow requests create a missing topic
 from the first valid request and otherwise only raise the partition count.
+
+Requests to send a hit change the catalog too, so how many partitions a topic
+had at some moment depends on both request logs; :func:`replay_catalog` tells.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitflow.functions.names import CREATE_TIME, app_topic, is_legal_topic
+from hitflow.operators.sequence import with_earlier_max
+
+# Arrival-time range in which requests for a topic are compared with each other (one hour).
+LOG_BUCKET_MICROS = 3_600_000_000
 
 CATALOG_COLUMNS = ("topic", "partitions", "replicas", "ts_type", "created_at")
 
@@ -63,10 +70,18 @@ def apply_topic_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     the largest requested partition count; an existing topic takes the
     larger of its count and the largest request.
     """
-    valid = valid_topic_requests(requests).where("valid")
-    per_topic = valid.groupBy("topic").agg(
+    return grown_catalog(valid_topic_requests(requests).where("valid"), catalog)
+
+
+def grown_catalog(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The catalog after valid requests ``(requested_at, request_id, topic, partitions, replicas)``.
+
+    Requests of the same time count in order of ``is_hit``, if they have that column, and id.
+    """
+    order = ["requested_at", *(["is_hit"] if "is_hit" in requests.columns else []), "request_id"]
+    per_topic = requests.groupBy("topic").agg(
         F.max("partitions").alias("_req_partitions"),
-        F.min(F.struct("requested_at", "request_id", "replicas")).alias("_first"))
+        F.min(F.struct(*order, "replicas")).alias("_first"))
     merged = catalog.select(*CATALOG_COLUMNS).join(per_topic, "topic", "full_outer")
     existing = F.col("ts_type").isNotNull()
     return merged.select(
@@ -81,5 +96,47 @@ def apply_topic_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def rejected_topic_requests(requests: DataFrame) -> DataFrame:
-    """Requests that change nothing: an illegal name or a count below one."""
-    return valid_topic_requests(requests).where(~F.col("valid")).drop("valid")
+    """Requests that change nothing, with the reason: an illegal name or a count below one."""
+    reason = (F.when(~is_legal_topic(F.col("topic")), F.lit("bad_name"))
+              .when(F.col("partitions") < 1, F.lit("bad_partitions")).otherwise(F.lit("bad_replicas")))
+    return valid_topic_requests(requests).where(~F.col("valid")).drop("valid").withColumn("reason", reason)
+
+
+def ensured_topics(requests_with_status: DataFrame) -> DataFrame:
+    """Requests to send a hit, as requests for their app's topic: one partition, one replica.
+
+    The endpoint asks for the app's topic before it sends, whatever topic the
+    request names, and also if that name turns out to be illegal. ``hit`` holds
+    the request's own columns.
+    """
+    asked = requests_with_status.where(F.col("status").isin("ok", "bad_topic"))
+    return asked.select(
+        F.col("received_at").alias("requested_at"), F.lit(True).alias("is_hit"), "request_id",
+        app_topic(F.coalesce("app", F.lit("null"))).alias("topic"), F.lit(1).alias("partitions"),
+        F.lit(1).cast("smallint").alias("replicas"),
+        F.struct("status", F.col("topic").alias("sent_to"), "app", "uri", "ip", "timestamp").alias("hit"))
+
+
+def catalog_log(topic_requests: DataFrame, ensured: DataFrame) -> DataFrame:
+    """All valid requests that can change the catalog, of both endpoints.
+
+    They apply by ``(requested_at, is_hit, request_id)``; ``hit`` is null for topic requests.
+    """
+    explicit = valid_topic_requests(topic_requests).where("valid").drop("valid").withColumn("is_hit", F.lit(False))
+    return ensured.unionByName(explicit, allowMissingColumns=True)
+
+
+def replay_catalog(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each request of the log finds and leaves: adds ``created`` and ``partitions_after``.
+
+    A topic's partition count only grows, so it is the largest count asked for
+    so far. Requests are compared within a topic and an hour, and hours hand on
+    their largest count, so that a busy app's requests are spread over many tasks.
+    """
+    hour = F.floor(F.unix_micros("requested_at") / LOG_BUCKET_MICROS)
+    seen = with_earlier_max(log, ["topic"], ["requested_at", "is_hit", "request_id"], hour, "partitions", "_earlier")
+    known = catalog.select(F.col("topic").alias("_known_topic"), F.col("partitions").alias("_known"))
+    return (seen.join(known, F.col("topic") == F.col("_known_topic"), "left")
+            .withColumn("created", F.col("_known").isNull() & F.col("_earlier").isNull())
+            .withColumn("partitions_after", F.greatest("_known", "_earlier", "partitions"))
+            .drop("_known_topic", "_known", "_earlier"))

@@ -18,7 +18,7 @@ the key hashes to among the destination topic's partitions.
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitflow.functions.eventtime import event_ms
@@ -51,13 +51,18 @@ def classify(records: DataFrame) -> DataFrame:
         .when(tag.isNull() | ~tag.isin(FULL, PART), F.lit("unknown_type"))
         .when(~F.col("_hit.valid"), F.lit("bad_json"))
         .when(tag == PART, F.lit("wrong_type"))
-        .when(F.col("event_ms").isNull(), F.lit("bad_timestamp"))
-        .when(F.col("event_ms") < 0, F.lit("negative_timestamp"))
-        .when(F.col("app").isNull() | ~is_legal_topic(app_topic(F.col("app"))), F.lit("bad_app"))
+        .otherwise(hit_reason())
     )
     return df.withColumn("reason", reason).drop("_hit")
 
 
+def hit_reason() -> Column:
+    """Why a valid full hit with columns ``app`` and ``event_ms`` can't be routed; null if it can."""
+    return (F.when(F.col("event_ms").isNull(), F.lit("bad_timestamp"))
+            .when(F.col("event_ms") < 0, F.lit("negative_timestamp"))
+            .when(F.col("app").isNull() | ~is_legal_topic(app_topic(F.col("app"))), F.lit("bad_app")))
+
+
 def classified_shared(records: DataFrame) -> DataFrame:
     """Every distinct shared-topic record, decoded and classified.
 

@@ -77,6 +77,23 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str,
             .drop("_start", "_session_in", "_carry_start"))
 
 
+def with_earlier_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                     value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` of the rows before each row within ``keys``.
+
+    It is null for a group's first row. ``bucket`` must not decrease along ``order``.
+    """
+    df = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_max_in", F.max(value).over(before))
+    tops = df.groupBy(*keys, "_bucket").agg(F.max(value).alias("_top"))
+    earlier = (Window.partitionBy(*keys).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = tops.select(*keys, "_bucket", F.max("_top").over(earlier).alias("_carry_max"))
+    out = _join_on_keys(df, carry, keys, ["_bucket"])
+    return out.withColumn(name, F.greatest("_max_in", "_carry_max")).drop("_max_in", "_carry_max", "_bucket")
+
+
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
                 name: str) -> DataFrame:
     """Add ``name``: 0-based position of each row within ``keys`` in ``order``.
