@@ -49,12 +49,6 @@ def current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return table.where(F.col("version") == F.lit(version)).select(*schema.fieldNames())
 
 
-def batch_digest(batch: DataFrame) -> str:
-    """An id of a batch's content: equal for equal rows in any order."""
-    rows = batch.agg(F.count("*"), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
-    return f"{rows[0]}-{rows[1]}"
-
-
 def commit(df: DataFrame, path: str, batch_id: str = None) -> bool:
     """Write ``df`` as the next version unless ``batch_id`` is given and was merged before."""
     spark = df.sparkSession

@@ -1,6 +1,7 @@
 """Tables kept as folders, stores that are used more than once, and exact number text."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from hitflow.functions.hitjson import decode_hit
 from hitflow.operators import analytics
 from hitflow.plans import counts, routing
-from hitflow.sources import tables
+from hitflow.sources import tables, topic_store
 from hitflow.streaming import jobs
 from tests.compare import assert_same, spark_rows
 
@@ -51,6 +52,36 @@ def test_later_hits_with_equal_counts_are_no_repeat(spark, scratch):
         assert spark_rows(counts.merge_batch(scratch, hits(3, 4))) == {("a", "/x", 4): 1}
 
 
+def test_merges_write_in_proportion_to_their_batch(spark, scratch):
+    def hits(keys, batch):
+        return spark.range(keys).select(F.lit(batch).alias("src_partition"), F.col("id").alias("src_offset"),
+                                        F.lit("a").alias("app"), F.concat(F.lit("/"), "id").alias("uri"))
+
+    counts.merge_batch(scratch, hits(300, 0))
+    for batch in range(1, 41):
+        merged = counts.merge_batch(scratch, hits(20, batch))
+    assert {r["hits"] for r in merged.where("cast(substr(uri, 2) as int) < 20").collect()} == {41}
+    assert merged.count() == 300
+    log = spark.read.parquet(f"{scratch}/log").collect()
+    assert sum(r["counts"] for r in log if not r["whole"]) == 300 + 40 * 20
+    assert 1 <= sum(r["whole"] for r in log) <= 3
+
+
+def test_a_store_of_many_topics_has_few_folders_and_reads_one_topic(spark, scratch):
+    records = spark.range(60_000).select(
+        F.lit(0).alias("partition"), F.lit(None).cast("string").alias("key"), F.col("id").cast("string").alias("value"),
+        F.lit(None).cast(tables.HEADERS_TYPE).alias("headers"), F.col("id").alias("record_ms"),
+        F.concat(F.lit("app_name-"), F.col("id") % 20_000).alias("topic"))
+    topic_store.write(records, scratch)
+    assert len([name for name in os.listdir(scratch) if "=" in name]) == topic_store.FOLDERS
+    one = topic_store.read(spark, scratch, topic_store.STORED_RECORD, ["app_name-77"])
+    assert sorted(r["record_ms"] for r in one.collect()) == [77, 20_077, 40_077]
+    files = {os.path.dirname(r["f"]) for r in one.select(F.input_file_name().alias("f")).collect()}
+    assert len(files) == 1
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(topic_folder" in plan and "EqualTo(topic,app_name-77)" in plan
+
+
 def test_rebalancing_keeps_whole_records(spark, data_dir, scratch):
     moved = routing.rebalance_topic_partitions(spark, f"{data_dir}/sf0.001", scratch + "/topics")
     stored = spark.read.parquet(scratch + "/topics")
