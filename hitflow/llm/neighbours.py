@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from hitflow.llm.stores import stored
@@ -28,6 +29,8 @@ PROBES = 6
 
 #: Vectors of a cell, or of all vectors, compared in one task; fuller cells are split.
 _CELL_ROWS = 16384
+#: Queries compared with them in one matrix product.
+_QUERIES = 128
 
 
 @cache
@@ -56,12 +59,14 @@ def nearest_cells(vectors: np.ndarray, tables: int, probes: int) -> np.ndarray:
         for flips in rounds:
             x = _hadamard(x * flips)
         signed = np.concatenate((-x, x), axis=1)  # the lowest is the nearest axis
-        cells[:, table] = np.argsort(signed, axis=1, kind="stable")[:, :cells.shape[2]] + table * 2 * width
+        nearest = signed.argmin(axis=1)[:, None] if cells.shape[2] == 1 else \
+            np.argsort(signed, axis=1, kind="stable")[:, :cells.shape[2]]
+        cells[:, table] = nearest + table * 2 * width
     return cells
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64, copy=False)
 
 
 def _with_cells(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
@@ -73,32 +78,46 @@ def _with_cells(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
                 column = pa.array(list(cells), pa.list_(pa.int32()))
                 yield pa.record_batch([*part.columns, column], ["vec_id", "vector", "cells"])
 
-    found = vectors.mapInArrow(run, "vec_id long, vector array<double>, cells array<int>")
+    kind = vectors.schema["vector"].dataType.simpleString()
+    found = vectors.mapInArrow(run, f"vec_id long, vector {kind}, cells array<int>")
     return found.select("vec_id", "vector", F.explode("cells").alias("cell"))
 
 
+def _nearest(queries: np.ndarray, asked: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best ids of ``points`` for each query: query ids, ids and cosines. ``ids`` are in order.
+
+    One matrix product finds the few points that can be among the best; only their cosines are computed exactly.
+    """
+    size, asked_size = np.sqrt(np.einsum("ij,ij->i", points, points)), np.sqrt(np.einsum("ij,ij->i", asked, asked))
+    near = (asked / asked_size[:, None]) @ (points / size[:, None]).T
+    near[queries[:, None] == ids] = -np.inf
+    first = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
+    best = np.maximum.reduceat(near, first, axis=1) if len(first) < len(ids) else near  # an id counts once
+    worst = np.partition(best, -k, axis=1)[:, -k] - 1e-9 if len(first) > k else np.full(len(asked), -2.0)
+    query, point = np.nonzero(near >= worst[:, None])
+    score = np.einsum("ij,ij->i", asked[query], points[point]) / (asked_size[query] * size[point])
+    order = np.lexsort((-score, ids[point], query))
+    query, point, score = query[order], point[order], score[order]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (ids[point[1:]] != ids[point[:-1]])
+    query, found, score = query[new], ids[point[new]], score[new]
+    order = np.lexsort((found, -score, query))
+    query, found, score = query[order], found[order], score[order]
+    top = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return queries[query[top]], found[top], score[top]
+
+
 def _nearest_in_cell(k: int):
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        out: list[tuple[np.ndarray, ...]] = []
+        out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(queries) and len(vectors):
-            ids = vectors["vec_id"].to_numpy()
+            ids, asked = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
             order = np.argsort(ids, kind="stable")
-            points, first = _matrix(vectors["vector"].combine_chunks())[order], np.flatnonzero(
-                np.diff(ids[order], prepend=ids[order[0]] - 1))
-            ids = ids[order][first]
-            length = np.sqrt(np.einsum("ij,ij->i", points, points))
-            for query, at in zip(queries["vec_id"].to_pylist(), _matrix(queries["vector"].combine_chunks())):
-                score = np.einsum("ij,j->i", points, at) / (length * np.sqrt(np.einsum("i,i->", at, at)))
-                score = np.maximum.reduceat(score, first)  # an id counts once, with its nearest row
-                score[ids == query] = -np.inf
-                some = np.arange(len(ids))
-                if len(ids) > k:
-                    some = np.flatnonzero(score >= np.partition(score, -k - 1)[-k - 1])
-                best = some[np.lexsort((ids[some], -score[some]))][:k]
-                best = best[ids[best] != query]
-                out.append((np.full(len(best), query), ids[best], score[best]))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, t) for t in ("i8", "i8", "f8")]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+            ids, points = ids[order], _matrix(vectors["vector"].combine_chunks())[order]
+            at = _matrix(queries["vector"].combine_chunks())
+            out += [_nearest(asked[i:i + _QUERIES], at[i:i + _QUERIES], ids, points, k) for i in range(0, len(at), _QUERIES)]
+        return pa.table([np.concatenate(column) for column in zip(*out)], names=["query_id", "vec_id", "score"])
 
     return compare
 
@@ -122,17 +141,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
 
     Both tables have ``vec_id, embedding``; further columns are ignored. Ranks
     start at 1 and equal cosines are ordered by ``vec_id``. Vectors that are
-    null, zero, of another length than most, or that hold a null or non-finite
-    component take no part. Repeated rows count once. A query gets fewer than
+    null, zero, without an id, of another length than most, or that hold a null
+    or non-finite component take no part. Repeated rows count once. A query gets fewer than
     ``k`` rows only if there are fewer other vectors.
     """
     size = vectors.agg(F.mode(F.size("embedding"))).first()[0] or 0
+    # Single-precision components stay as they are until they are compared: half as much to shuffle.
+    kind = "array<float>" if vectors.schema["embedding"].dataType == T.ArrayType(T.FloatType()) else "array<double>"
 
     def usable(table: DataFrame) -> DataFrame:
-        vector = F.col("embedding").cast("array<double>")
+        vector = F.col("embedding").cast(kind)
         sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return table.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).where(
-            (F.size("vector") == size) & F.lit(size > 0) & sound & F.exists("vector", lambda x: x != 0))
+            F.col("vec_id").isNotNull() & (F.size("vector") == size) & F.lit(size > 0) & sound & F.exists("vector", lambda x: x != 0))
 
     placed = _with_cells(usable(vectors), tables, 1)
     # At most two cells for each table and (padded) dimension, whatever the number of vectors.
