@@ -70,7 +70,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _with_cells(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
-    """One row for each vector and cell."""
+    """Each vector with its ``cells``, the nearest ``probes`` of every table."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 1024) for at in range(0, batch.num_rows, 1024)):
@@ -79,8 +79,7 @@ def _with_cells(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
                 yield pa.record_batch([*part.columns, column], ["vec_id", "vector", "cells"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    found = vectors.mapInArrow(run, f"vec_id long, vector {kind}, cells array<int>")
-    return found.select("vec_id", "vector", F.explode("cells").alias("cell"))
+    return vectors.mapInArrow(run, f"vec_id long, vector {kind}, cells array<int>")
 
 
 def _nearest(queries: np.ndarray, asked: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
@@ -155,12 +154,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, table
         return table.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector")).where(
             F.col("vec_id").isNotNull() & (F.size("vector") == size) & F.lit(size > 0) & sound & F.exists("vector", lambda x: x != 0))
 
-    placed = _with_cells(usable(vectors), tables, 1)
+    found = stored(_with_cells(usable(vectors), tables, 1), "neighbours")
+    placed = found.select("vec_id", "vector", F.explode("cells").alias("cell"))
     # At most two cells for each table and (padded) dimension, whatever the number of vectors.
     parts = F.broadcast(placed.groupBy("cell").agg(F.ceil(F.count("*") / _CELL_ROWS).cast("int").alias("parts")))
     dealt = placed.join(parts, "cell").select(
         "cell", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "vector")
-    asked = _with_cells(usable(queries), tables, probes).join(parts, "cell").select(
+    asked = _with_cells(usable(queries), tables, probes)
+    asked = asked.select("vec_id", "vector", F.explode("cells").alias("cell")).join(parts, "cell").select(
         "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vec_id", "vector")
     found = stored(_ranked(_compared(asked, dealt, k, "cell", "part"), k), "neighbours")
 
