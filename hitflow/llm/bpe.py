@@ -160,10 +160,11 @@ def _map_column(df: DataFrame, source: str, targets: dict[str, str],
 
     All other columns stay.
     """
-    rest = [c for c in df.columns if c not in targets]
+    replaces = {c: c.lower() in {t.lower() for t in targets} for c in df.columns}  # as Spark compares names
+    rest = [c for c in df.columns if not replaces[c]]
     fields = {f.name: f for f in df.schema.fields}
     read = rest.index(source) if source in rest else len(rest)
-    replaced = [F.col(f"`{source}`").alias("_source")] if source in targets else []
+    replaced = [F.col(f"`{source}`").alias("_source")] if source not in rest else []
     sent = df.select(*[F.col(f"`{c}`") for c in rest], *replaced)
     schema = type(df.schema)([fields[c] for c in rest])
     for name, kind in targets.items():

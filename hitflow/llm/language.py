@@ -29,9 +29,9 @@ _SPACE = 0x20
 
 
 def _letter_table() -> np.ndarray:
-    """Lower-case letter of every code point, 0 for all that aren't letters; letters end before U+30000."""
+    """Lower-case letter of every code point, 0 for all that aren't letters."""
     table = np.zeros(0x110000, np.uint32)
-    for code in range(0x30000):
+    for code in range(len(table)):
         char = chr(code)
         if char.isalpha():
             table[code] = ord(char.lower()[0])
@@ -149,9 +149,11 @@ def _lowest(ranks: DataFrame, most: int, *keys: str) -> DataFrame:
     return ranks.withColumn("_rank", rank).where(F.col("_rank") <= most)
 
 
-def sample_texts(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20_000) -> DataFrame:
+def sample_texts(docs: DataFrame, texts_per_language: int = 400, longest_text: int = 20_000,
+                 languages: int = 200) -> DataFrame:
     """``lang, text``: a fixed random sample with at most ``texts_per_language`` rows of each language.
 
+    If there are more than ``languages`` values of ``lang``, those with the most texts are taken.
     Of texts with more than ``longest_text`` characters a random passage of that
     length is taken, so the sample's size is bounded. Rows with the same id and
     text count as one, and nulls in either column are left out.
@@ -164,8 +166,10 @@ def sample_texts(docs: DataFrame, texts_per_language: int = 400, longest_text: i
     # Ranking within buckets first leaves few rows for a frequent language's last ranking.
     ranks = marked.select("lang", "_order", F.pmod("_order", F.lit(16)).alias("_bucket"))
     lowest = _lowest(_lowest(ranks, texts_per_language, "lang", "_bucket"), texts_per_language, "lang")
-    last = lowest.groupBy("lang").agg(F.max("_order").alias("_last"))
-    chosen = marked.join(last, "lang").where("_order <= _last")
+    last = lowest.groupBy("lang").agg(F.max("_order").alias("_last"), F.count("*").alias("_texts")).orderBy(
+        F.desc("_texts"), "lang").limit(languages).drop("_texts")
+    # A row for each language goes to the texts, so that they aren't shuffled by language.
+    chosen = marked.join(F.broadcast(last), "lang").where("_order <= _last")
     return chosen.groupBy("lang", "_order").agg(F.any_value("text").alias("text")).select("lang", "text", "_order")
 
 
@@ -206,7 +210,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
     columns with the names of the results are replaced.
     """
     added = ["lang_pred", "score", "accepted"]
-    rest = [c for c in docs.columns if c not in added]
+    rest = [c for c in docs.columns if c.lower() not in added]
     text = len(rest)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hitflow.llm.spans import placed
+
 #: Kinds in the order that breaks ties between spans with the same start.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -47,16 +49,12 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
     positions.
     """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-
-    def step(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(between, i))
-        end = start + F.length(F.get(found, i))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    placed = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), begin, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    pieces = F.zip_with(between, found, lambda gap, match: F.struct(
+        F.length(gap).alias("skipped"), F.length(match).alias("size")))
+    # The piece after the last match has no match of its own.
+    spans = F.transform(placed(F.filter(pieces, lambda piece: piece["size"].isNotNull())), lambda span: F.struct(
+        span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), span["end"].alias("end")))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _inside(text: Column, span: Column) -> Column:

@@ -17,20 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.llm.bpe import shared_vocabulary, vocabulary
+from hitflow.llm.spans import placed
 from hitflow.llm.words import text_slices
 
 
 def paragraphs(text: Column) -> Column:
     """Spans ``start, end`` (code points, end exclusive) of a text's lines, each with its line feed."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-
-    def step(state: Column, line: Column) -> Column:
-        end = state["at"] + F.length(line) + 1
-        span = F.struct(state["at"].alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    return F.aggregate(lines, begin, step, lambda state: state["spans"])
+    return placed(F.transform(lines, lambda line: F.struct(F.lit(0).alias("skipped"), (F.length(line) + 1).alias("size"))))
 
 
 def _attribute(starts: np.ndarray, section_starts: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
