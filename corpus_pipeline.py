@@ -31,8 +31,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; every document stays."""
     models = secrets.train_models(secrets.labelled_strings(docs))
-    clean = secrets.redact(secrets.find_secrets(docs, models))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # The whole row travels in one column, so that none of its names can clash with a working column.
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    row = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return secrets.redact(secrets.find_secrets(rows, models)).select(row.alias("document")).select("document.*").select(
+        *[F.col(f"`{c}`") for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
