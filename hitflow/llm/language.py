@@ -22,8 +22,10 @@ from hitflow.llm.words import RangeHash, mix, text_slices
 ORDER = 4
 UNKNOWN = "und"
 
-#: Texts with fewer characters say too little to be rejected for their entropy.
-_FEWEST_TO_REJECT = 40
+#: Texts with fewer characters vary too much to set the limit of long texts.
+_STEADY = 40
+#: A short text may differ from its language's mean by this many times what the sample shows for its length.
+_SHORT_SLACK = 3.0
 _AT_ONCE = 1 << 19
 _SPACE = 0x20
 
@@ -131,6 +133,8 @@ class LanguageModels(NamedTuple):
     names: list[str]
     models: list[CharacterModel]
     limits: np.ndarray
+    means: np.ndarray
+    spreads: np.ndarray
 
     def identify(self, column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score and acceptance of each text."""
@@ -140,7 +144,9 @@ class LanguageModels(NamedTuple):
         best, some = entropy.argmin(axis=1), size > 0
         lowest = entropy[np.arange(len(best)), best]
         score = np.where(some, 1 / np.exp2(lowest[:, None] - entropy).sum(axis=1), 0.0)
-        accepted = some & ((size < _FEWEST_TO_REJECT) | (lowest <= self.limits[best]))
+        # The fewer characters a text has, the further its mean entropy can lie from that of its language.
+        short = self.means[best] + _SHORT_SLACK * self.spreads[best] / np.sqrt(np.maximum(size, 1))
+        accepted = some & (lowest <= np.maximum(self.limits[best], short))
         return [self.names[b] if s else UNKNOWN for b, s in zip(best, some)], score, accepted
 
 
@@ -193,12 +199,17 @@ def train(sample: DataFrame) -> LanguageModels:
         kept.append(name)
     limits = np.full(len(kept), np.inf)
     checks = [_entropies(models, pa.array(texts[name][:len(texts[name]) // 5], pa.string())) for name in kept]
-    long = [entropy[size >= _FEWEST_TO_REJECT] for entropy, size in checks]
+    long = [entropy[size >= _STEADY] for entropy, size in checks]
+    means, spreads = np.zeros(len(kept)), np.zeros(len(kept))
     for i in range(len(kept)):
         others = np.concatenate([e[:, i] for j, e in enumerate(long) if j != i] or [np.empty(0)])
         if len(long[i]) and len(others):
             limits[i] = max(long[i][:, i].max(), (long[i][:, i].max() + np.median(others)) / 2)
-    return LanguageModels(kept, models, limits)
+        own, size = checks[i][0][:, i], checks[i][1]
+        if (size > 0).any():
+            means[i] = np.average(own[size > 0], weights=size[size > 0])
+            spreads[i] = np.quantile((np.abs(own - means[i]) * np.sqrt(size))[size > 0], 0.9)  # texts with junk aside
+    return LanguageModels(kept, models, limits, means, spreads)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
