@@ -13,18 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitflow.llm.bpe import shared_vocabulary, vocabulary
-from hitflow.llm.spans import placed
 from hitflow.llm.words import text_slices
 
 
-def paragraphs(text: Column) -> Column:
-    """Spans ``start, end`` (code points, end exclusive) of a text's lines, each with its line feed."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n", -1)
-    return placed(F.transform(lines, lambda line: F.struct(F.lit(0).alias("skipped"), (F.length(line) + 1).alias("size"))))
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte (exclusive) of every line of the texts with its line feed, and each text's number of lines."""
+    after = np.flatnonzero(data == ord("\n")) + 1
+    starts, ends = np.sort(np.concatenate([offsets[:-1], after])), np.sort(np.concatenate([offsets[1:], after]))
+    return starts, ends, np.diff(np.searchsorted(after, offsets, "right")) + 1
 
 
 def _attribute(starts: np.ndarray, section_starts: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
@@ -39,10 +39,12 @@ def count_section_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, n_tokens, section_tokens, outside_tokens`` for each row of ``docs(doc_id, text, sections)``.
 
     ``sections`` is an array of ``start, end`` in code points, in order and
-    without overlap; ``section_tokens`` has a count for each. Null texts and
+    without overlap; ``section_tokens`` has a count for each. Without that
+    column, every line is a section, its line feed included. Null texts and
     null sections count as empty. Further columns are ignored.
     """
     name = shared_vocabulary(docs, tokenizer_file)
+    given = ["sections"] if "sections" in docs.columns else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(name)
@@ -55,13 +57,17 @@ def count_section_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 char = np.cumsum((data & 0xC0) != 0x80) - 1
                 # Tokens cover the bytes of all texts in a row, so their sizes add up to their places.
                 starts = char[np.cumsum(size) - size]
-                sections = batch.column(2).slice(row, rows)
-                spans, per_text = sections.flatten(), sections.value_lengths().fill_null(0).to_numpy()
-                base = np.repeat(np.concatenate(([0], char + 1))[offsets[:-1]], per_text)
-                begin = spans.field("start").to_numpy(zero_copy_only=False) + base
-                end = spans.field("end").to_numpy(zero_copy_only=False) + base
-                text_end = np.repeat(np.concatenate(([0], char + 1))[offsets[1:]], per_text)
-                found = _attribute(starts, begin, np.minimum(end, text_end))
+                before = np.concatenate(([0], char + 1))  # characters before each byte
+                if given:
+                    sections = batch.column(2).slice(row, rows)
+                    spans, per_text = sections.flatten(), sections.value_lengths().fill_null(0).to_numpy()
+                    base, text_end = (np.repeat(before[at], per_text) for at in (offsets[:-1], offsets[1:]))
+                    begin = spans.field("start").to_numpy(zero_copy_only=False) + base
+                    end = np.minimum(spans.field("end").to_numpy(zero_copy_only=False) + base, text_end)
+                else:
+                    begin, end, per_text = _lines(data, offsets)
+                    begin, end = before[begin], before[end]
+                found = _attribute(starts, begin, end)
                 counts = np.bincount(found[found >= 0], minlength=len(begin))
                 cut = np.concatenate(([0], np.cumsum(per_text)))
                 inside = np.diff(np.concatenate(([0], np.cumsum(counts)))[cut])
@@ -70,7 +76,7 @@ def count_section_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                     pa.ListArray.from_arrays(cut.astype(np.int32), pa.array(counts.astype(np.int64))),
                     pa.array(total - inside)], ["doc_id", "n_tokens", "section_tokens", "outside_tokens"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "sections").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *given).mapInArrow(
         run, "doc_id long, n_tokens long, section_tokens array<long>, outside_tokens long")
 
 
@@ -78,4 +84,4 @@ def paragraph_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Tokens of every paragraph of all documents; ``tokenizer_dir`` defaults to the variable TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return count_section_tokens(docs.withColumn("sections", paragraphs(F.col("text"))), tokenizer_file)
+    return count_section_tokens(docs, tokenizer_file)

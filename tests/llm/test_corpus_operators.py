@@ -139,14 +139,19 @@ def test_tokens_match_the_tokenizers_library(docs, rows):
 
 def test_section_tokens_add_up(docs, rows):
     library = Tokenizer.from_file(TOKENIZER)
-    sections = docs.withColumn("sections", token_counts.paragraphs(F.col("text")))
-    found = {r["doc_id"]: r for r in token_counts.count_section_tokens(sections, TOKENIZER).collect()}
+    found = {r["doc_id"]: r for r in token_counts.count_section_tokens(docs, TOKENIZER).collect()}
+    middle = F.expr("array(named_struct('start', 3, 'end', length(text) div 2))")
+    halves = docs.withColumn("sections", F.when(F.length("text") > 8, middle))
+    half = {r["doc_id"]: r for r in token_counts.count_section_tokens(halves, TOKENIZER).collect()}
     for i, text, _ in rows:
         text, encoded = text or "", library.encode(text or "", add_special_tokens=False)
         counts = [0] * (text.count("\n") + 1)
         for start, _ in encoded.offsets:
             counts[text.count("\n", 0, start)] += 1
         assert (found[i]["section_tokens"], found[i]["outside_tokens"]) == (counts, 0)
+        inside = sum(3 <= start < len(text) // 2 for start, _ in encoded.offsets)
+        assert half[i]["section_tokens"] == ([inside] if len(text) > 8 else [])
+        assert half[i]["outside_tokens"] == len(encoded.ids) - (inside if len(text) > 8 else 0)
 
 
 def test_languages_of_held_out_texts(docs, rows):

@@ -1,5 +1,6 @@
 """Texts with very many lines or matches, and tables whose columns are called like working columns."""
 
+import os
 import random
 import time
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from hitflow.llm import bpe, language, secrets, token_counts
 from hitflow.llm.spans import placed
 
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
 def test_spans_of_many_pieces(spark):
     rng = random.Random(3)
@@ -26,8 +29,8 @@ def test_a_text_of_a_hundred_thousand_lines_and_digests(spark):
     digests = [f"{rng.getrandbits(128):032x}" for _ in range(20_000)]
     texts = spark.createDataFrame([("\n" * 100_000,), (" ".join(digests),)], "text string").repartition(1)
     start = time.monotonic()
-    lines = texts.select(F.size(token_counts.paragraphs(F.col("text"))).alias("n")).collect()
-    assert sorted(r["n"] for r in lines) == [1, 100_001]
+    lines = token_counts.count_section_tokens(texts.withColumn("doc_id", F.length("text")), TOKENIZER).collect()
+    assert sorted(len(r["section_tokens"]) for r in lines) == [1, 100_001]
     found = texts.select(secrets._rule_spans(F.col("text")).alias("s")).where(F.size("s") > 0).first()["s"]
     assert [(s["start"], s["end"]) for s in found] == [(33 * i, 33 * i + 32) for i in range(len(digests))]
     assert time.monotonic() - start < 60
