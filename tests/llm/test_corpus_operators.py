@@ -193,6 +193,37 @@ def test_language_model_beats_single_tokens(docs, rows):
     assert sum(r["score"] for r in scored) > sum(r["base_score"] for r in scored)
 
 
+def test_word_probabilities_add_up_to_one(docs):
+    counts = language_model.token_counts(docs).cache()
+    vocabulary = language_model.frequent_words(counts)
+    model, found = language_model.train(docs, vocabulary), counts.toPandas()
+    word, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    group, number = vocabulary.classes(vocabulary.places(word), found["ending"].to_numpy())
+    several = group >= vocabulary.own
+    assert several.any() and not several.all()
+    assert np.array_equal(np.bincount(group, n, len(vocabulary.class_tokens)), vocabulary.class_tokens)
+    share = np.ones(len(word))
+    share[several] = (n[several] + 1) / vocabulary.mass[group[several] - vocabulary.own]
+    classes = np.arange(vocabulary.own, len(vocabulary.class_tokens))
+    for before in [(model.start, model.start), (number[0], number[1]), (number[-1], model.start)]:
+        context = np.array(before)[:, None]
+        known = 10 ** model.log10(np.repeat(context, len(word), axis=1), group) * share
+        unseen = 10 ** model.log10(np.repeat(context, len(classes), axis=1), classes) / vocabulary.mass
+        assert known.sum() + unseen.sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_language_model_of_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    some = spark.createDataFrame([(1, None), (2, "a b"), (2, "a b")], "doc_id long, text string")
+    counts = language_model.token_counts(none).cache()
+    vocabulary = language_model.frequent_words(counts)
+    model = language_model.train(none, vocabulary)
+    assert language_model.score_texts(none, vocabulary, counts, model).count() == 0
+    scored = language_model.score_texts(some, vocabulary, counts, model).collect()
+    assert sorted((r["doc_id"], r["n_tokens"], r["n_known"], abs(round(r["score"], 6))) for r in scored) == [
+        (1, 1, 0, 0.0), (2, 3, 0, 0.0), (2, 3, 0, 0.0)]
+
+
 def test_secrets_and_redaction(spark):
     # All credentials here are made up.
     key, digits = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
