@@ -8,23 +8,25 @@ class FmIndex:
 
     The Burrows-Wheeler transform of the sequences is kept in a wavelet matrix
     of packed bits. Backward search finds the range of all places where a
-    pattern occurs, a symbol a step; a range-minimum table over the owners
-    tells whether a document before a given one is among them. Suffixes are
+    pattern occurs, a symbol a step. The smallest owners of blocks of places
+    tell whether a document before a given one is among them. Suffixes are
     sorted by their first ``depth`` symbols, so patterns must be shorter.
     """
 
+    #: Places whose smallest owner is tabulated together.
+    _BLOCK = 16
+
     def __init__(self, sequences: list[np.ndarray], owners: np.ndarray, depth: int = 128):
         size = np.array([len(s) for s in sequences])
-        self.start = np.concatenate(([0], np.cumsum(size + 1)[:-1]))
         n = int((size + 1).sum())
-        self.text = np.zeros(n, np.int64)  # 0 ends each sequence
+        text = np.zeros(n, np.int64)  # 0 ends each sequence
         inside = np.ones(n, bool)
-        inside[self.start + size] = False
+        inside[np.cumsum(size + 1) - 1] = False
         self.symbols, codes = np.unique(np.concatenate(sequences), return_inverse=True)
-        self.text[inside] = codes + 1
+        text[inside] = codes + 1
 
-        order = self._sorted_suffixes(depth)
-        transform = self.text[order - 1]
+        order = self._sorted_suffixes(text, depth)
+        transform = text[order - 1]
         bits = max(1, int(len(self.symbols)).bit_length())
         self._levels = []
         left = transform
@@ -32,23 +34,27 @@ class FmIndex:
             bit = (left >> level) & 1
             packed = np.packbits(np.append(bit.astype(np.uint8), np.zeros(64 - n % 64, np.uint8)), bitorder="little")
             packed = packed.view("<u8")
-            before = np.concatenate(([0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)))
+            before = np.concatenate(([0], np.cumsum(np.bitwise_count(packed)))).astype(np.int32)
             self._levels.append((level, packed, before, n - int(before[-1])))
             left = np.concatenate((left[bit == 0], left[bit == 1]))
         every = np.arange(len(self.symbols) + 1)
         smaller = np.concatenate(([0], np.cumsum(np.bincount(transform, minlength=len(every)))[:-1]))
-        self._shift = np.zeros(len(every), np.int64)
-        self._shift = smaller - self._follow(every, np.zeros(len(every), np.int64))
-
-        lowest = np.repeat(owners, size + 1)[order]
-        self._lowest = [lowest]
-        while (span := 1 << len(self._lowest)) <= n:
+        self._shift = np.zeros(len(every), np.int32)
+        self._shift = (smaller - self._follow(every, np.zeros(len(every), np.int64))).astype(np.int32)
+
+        self._owners, rank = np.unique(owners, return_inverse=True)
+        self._owner = np.repeat(rank.astype(np.min_scalar_type(len(self._owners))), size + 1)[order]
+        blocks = n // self._BLOCK
+        lowest = self._owner[:blocks * self._BLOCK].reshape(blocks, self._BLOCK).min(axis=1)
+        self._lowest = [lowest]  # of 1, 2, 4, ... blocks from each one on
+        while (span := 1 << len(self._lowest)) <= blocks:
             last = self._lowest[-1]
-            self._lowest.append(np.minimum(last[:n - span + 1], last[span // 2:span // 2 + n - span + 1]))
+            self._lowest.append(np.minimum(last[:blocks - span + 1], last[span // 2:span // 2 + blocks - span + 1]))
         self.size = n
 
-    def _sorted_suffixes(self, depth: int) -> np.ndarray:
-        rank, step = self.text, 1
+    @staticmethod
+    def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
+        rank, step = text, 1
         while True:
             after = np.zeros(len(rank), np.int64)
             after[:-step] = rank[step:] + 1
@@ -77,12 +83,22 @@ class FmIndex:
 
     def first_owner(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Smallest owner in each non-empty range."""
-        level = np.frexp((high - low).astype(np.float64))[1] - 1
-        out = np.empty(len(low), self._lowest[0].dtype)
-        for k in np.unique(level):
-            own = level == k
-            out[own] = np.minimum(self._lowest[k][low[own]], self._lowest[k][high[own] - (1 << int(k))])
-        return out
+        near = np.arange(self._BLOCK)[:, None]
+        out = np.minimum(self._owner[np.minimum(low + near, high - 1)].min(axis=0),
+                         self._owner[np.maximum(high - 1 - near, low)].min(axis=0))
+        first, last = -(-low // self._BLOCK), high // self._BLOCK
+        level = np.frexp(np.maximum(last - first, 0).astype(np.float64))[1] - 1
+        for k in np.unique(level[last > first]):
+            own = (level == k) & (last > first)
+            between = np.minimum(self._lowest[k][first[own]], self._lowest[k][last[own] - (1 << int(k))])
+            out[own] = np.minimum(out[own], between)
+        return self._owners[out]
+
+    @property
+    def nbytes(self) -> int:
+        """Memory of the index."""
+        levels = sum(packed.nbytes + before.nbytes for _, packed, before, _ in self._levels)
+        return levels + sum(x.nbytes for x in (self.symbols, self._shift, self._owners, self._owner, *self._lowest))
 
     def encode(self, words: np.ndarray) -> np.ndarray:
         """Symbols of words; -1 if a word isn't in the index."""

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 _GAP = np.zeros(256, bool)
 _GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -19,6 +20,9 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 #: Bytes hashed in one go; arrays of eight times this size are the working memory.
 _PIECE = 1 << 18
 
+#: Longer words are hashed one by one: long texts can be made up that have equal polynomial hashes.
+_LONG = 64
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (the finaliser of SplitMix64); one to one."""
@@ -80,6 +84,8 @@ class Words(NamedTuple):
             ranges = RangeHash(_BYTE_VALUE[self.data[base:self.end[j - 1]]])
             out[i:j] = ranges(self.start[i:j] - base, self.end[i:j] - base)
             i = j
+        for i in np.flatnonzero(self.end - self.start > _LONG):
+            out[i] = xxhash.xxh3_64_intdigest(self.data[self.start[i]:self.end[i]])
         return out
 
     def joined(self, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
