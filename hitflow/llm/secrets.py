@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hitflow.llm.spans import placed
+from hitflow.llm.stores import stored
 
 #: Kinds in the order that breaks ties between spans with the same start.
 KINDS = ("assign", "access", "hex", "random")
@@ -72,9 +73,9 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", most: int = 5000)
     """``string, is_secret, rule``: strings that the rules label.
 
     Secrets are the different strings that a rule finds, one of each text, with
-    the rule's name. Ordinary identifiers are the first long word of each text
-    in which no rule finds any, at most ``most`` of them. Which ones are taken
-    depends on the strings' hashes only.
+    the rule's name. Ordinary identifiers are the different first long words of
+    texts in which no rule finds any, at most ``most`` of them. Which ones are
+    taken depends on the strings' hashes only.
     """
     text = F.col(f"`{text_col}`")
     any_rule = F.lit(False)
@@ -87,7 +88,21 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", most: int = 5000)
         "is_secret"), "found.rule").where("length(string) > 7").distinct()
     other = docs.where(~any_rule).select(F.regexp_extract(text, _IDENTIFIER, 0).alias("string"), F.lit(False).alias(
         "is_secret"), F.lit(None).cast("string").alias("rule")).where("length(string) > 7")
-    return secret.unionByName(other.orderBy(F.xxhash64("string"), "string").limit(most))
+    return secret.unionByName(_lowest_hashes(stored(other.distinct(), "identifiers"), most))
+
+
+def _lowest_hashes(strings: DataFrame, most: int) -> DataFrame:
+    """The ``most`` rows whose ``string`` has the lowest hash.
+
+    Rows are first counted by the number of digits of their hashes, so that
+    only about twice as many rows as asked for are sorted, however many there are.
+    """
+    digits = F.length(F.bin(F.xxhash64("string")))
+    enough, total = 0, 0
+    for row in sorted(strings.groupBy(digits.alias("digits")).count().collect()):
+        if total < most:
+            enough, total = row["digits"], total + row["count"]
+    return strings.where(digits <= enough).orderBy(digits, F.xxhash64("string"), "string").limit(most)
 
 
 def _code(char: Column) -> Column:
