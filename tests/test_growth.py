@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from hitflow.functions.hitjson import with_hit
+from hitflow.operators.records import unique_records
 from hitflow.sources.tables import TOPIC_RECORDS
 
 
@@ -12,6 +13,17 @@ def made_up_records(spark, rows):
         values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TOPIC_RECORDS.fields])
 
 
+def test_removing_copies_takes_more_tasks_for_a_larger_table(spark, scratch):
+    tasks = []
+    for files in (1, 6):
+        records = made_up_records(spark, 600)
+        records.union(records).repartition(files).write.parquet(f"{scratch}/{files}")
+        once = unique_records(spark.read.schema(TOPIC_RECORDS).parquet(f"{scratch}/{files}"), "value")
+        assert once.count() == 600
+        tasks.append(once.select(F.spark_partition_id()).distinct().count())
+    assert tasks[1] > tasks[0] > 1
+
+
 def test_a_hit_is_judged_once(spark, capsys):
     with_hit(made_up_records(spark, 1), "value").explain()
     plan = capsys.readouterr().out
