@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from hitflow.functions.hitjson import with_hit
 from hitflow.operators.records import unique_records
 from hitflow.sources.tables import TOPIC_RECORDS
+from hitflow.streaming import replay
 
 
 def made_up_records(spark, rows):
@@ -28,3 +29,8 @@ def test_a_hit_is_judged_once(spark, capsys):
     with_hit(made_up_records(spark, 1), "value").explain()
     plan = capsys.readouterr().out
     assert 0 < plan.lower().count("schemaofvariant(") + plan.count("schema_of_variant(") <= 16, plan
+
+
+def test_slices_are_read_by_several_tasks(spark, scratch):
+    files, rows = replay.write_slices(replay.in_slices(made_up_records(spark, 120_000), slice_ms=1), scratch)
+    assert files > 2 and rows == 120_000
