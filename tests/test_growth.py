@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from hitflow.functions.hitjson import with_hit
+from hitflow.operators.history import HIT, hit_archive
 from hitflow.operators.records import unique_records
 from hitflow.sources.tables import TOPIC_RECORDS
 from hitflow.streaming import replay
@@ -34,3 +35,14 @@ def test_a_hit_is_judged_once(spark, capsys):
 def test_slices_are_read_by_several_tasks(spark, scratch):
     files, rows = replay.write_slices(replay.in_slices(made_up_records(spark, 120_000), slice_ms=1), scratch)
     assert files > 2 and rows == 120_000
+
+
+def test_counting_the_archive_takes_more_tasks_for_a_larger_table(spark):
+    tasks = []
+    for splits in (2, 12):
+        hits = spark.range(0, 600, 1, splits).select(
+            *[F.col("id").cast("string").alias(c) for c in HIT], F.col("id").alias("event_ms"), F.lit("shared").alias("origin"))
+        archive = hit_archive(hits)
+        assert archive.count() == 600
+        tasks.append(archive.select(F.spark_partition_id()).distinct().count())
+    assert tasks[1] > tasks[0] > 1
