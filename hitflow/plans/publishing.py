@@ -107,7 +107,8 @@ def hits_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str = None) -
     shared = (published.where(F.col("topic") == MAIN_TOPIC)
               .select(F.lit(0).alias("partition"), F.col("request_id").alias("offset"),
                       "value", "headers", "record_ms", "request_id"))
-    result = routing_result(routing.classify(shared), catalog)
+    # A store keeps a busy topic in few large files, so its records are dealt out before they are decoded.
+    result = routing_result(routing.classify(record_ops.dealt_by(shared, "request_id")), catalog)
     result.write.mode("overwrite").parquet(f"{out}/routing")
     staged = spark.read.parquet(f"{out}/routing")
     topic_store.write(routed_rows(staged), f"{out}/routed")
@@ -124,7 +125,8 @@ def hits_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str = None) -
     direct = (published.where(whole_match(F.col("topic"), APP_TOPIC_PATTERN))
               .select("request_id", "topic", "partition", F.col("request_id").alias("offset"),
                       "key", "value", "headers", "record_ms"))
-    decoded = record_ops.with_decoded(arrived.unionByName(direct)).where("decoded")
+    on_app_topics = record_ops.dealt_by(arrived.unionByName(direct), "request_id")
+    decoded = record_ops.with_decoded(on_app_topics).where("decoded")
     report = record_ops.report_lines(decoded, "request_id").select(
         "request_id", "topic", "key", "payload", "time_text")
     topic_store.write(report, f"{out}/reported", "overwrite")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from hitflow.functions.hitjson import with_hit
 from hitflow.operators.history import HIT, hit_archive
 from hitflow.operators.records import unique_records
-from hitflow.sources.tables import TOPIC_RECORDS
+from hitflow.plans import publishing
+from hitflow.sources.tables import HIT_REQUESTS, KNOWN_TOPICS, TOPIC_RECORDS
 from hitflow.streaming import replay
 
 
@@ -46,3 +47,14 @@ def test_counting_the_archive_takes_more_tasks_for_a_larger_table(spark):
         assert archive.count() == 600
         tasks.append(archive.select(F.spark_partition_id()).distinct().count())
     assert tasks[1] > tasks[0] > 1
+
+
+def test_published_hits_of_one_topic_are_routed_by_several_tasks(spark, scratch):
+    # Made-up requests for the test.
+    values = {"request_id": F.col("id"), "received_at": F.timestamp_millis("id"), "topic": F.lit("common"),
+              "content_type": F.lit("application/json"),
+              "body": F.lit('{"app":"click","uri":"/a","ip":"192.0.2.7","timestamp":"2024-01-01 10:00:00"}')}
+    spark.range(200).select(*[values[f.name].alias(f.name) for f in HIT_REQUESTS]).write.parquet(f"{scratch}/hit_requests.parquet")
+    spark.createDataFrame([], KNOWN_TOPICS).write.parquet(f"{scratch}/known_topics.parquet")
+    assert publishing.hits_end_to_end(spark, scratch, f"{scratch}/out").count() == 200
+    assert len(spark.read.parquet(f"{scratch}/out/routing").inputFiles()) > 1
